@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from cohortlens.functions.expressions import (
     AGE_BANDS, EDUCATION_LEVELS, IMD_BANDS, PASSING_RESULTS, binary_code, below_flag,
     composite_key, cutoff_day, member_flag, ordinal_code, presence_flag, safe_ratio,
 )
-from cohortlens.operators.joins import sized_broadcast
+from cohortlens.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 
 DEFAULT_FRACTION = 0.25
 DEFAULT_PASS_MARK = 40.0
@@ -79,35 +80,42 @@ def course_cutoffs(courses: DataFrame, fraction: float = DEFAULT_FRACTION) -> Da
     return courses.withColumn("early_cutoff", cutoff_day("module_presentation_length", fraction))
 
 
-def _extra_keys(cutoffs: DataFrame) -> list[str]:
-    return ["fraction"] if "fraction" in cutoffs.columns else []
+@dataclass
+class Cutoffs:
+    """A cutoff table ready for joining: size-checked broadcast marks and a static day bound."""
+    table: DataFrame
+    known: DataFrame
+    latest: int | None
+    extra_keys: list[str]
 
 
-def _latest_cutoff_day(cutoffs: DataFrame) -> int | None:
-    """Largest whole day on or before any cutoff; a static bound Parquet can skip row groups with."""
-    latest = cutoffs.agg(F.max("early_cutoff")).first()[0]
-    return None if latest is None else int(math.floor(latest))
+def prepare_cutoffs(cutoffs: DataFrame | Cutoffs, max_rows: int = BROADCAST_ROW_LIMIT) -> Cutoffs:
+    """Check the cutoff table's size and latest cutoff in one small aggregate.
 
-
-def _known_cutoffs(cutoffs: DataFrame) -> DataFrame:
-    return sized_broadcast(cutoffs.where(F.col("early_cutoff").isNotNull()).drop("module_presentation_length"))
+    The table is marked for broadcast only if it holds at most ``max_rows`` rows.  The
+    latest whole cutoff day is a static bound Parquet can skip row groups with.
+    """
+    if isinstance(cutoffs, Cutoffs):
+        return cutoffs
+    rows, latest = cutoffs.agg(F.count(F.lit(1)), F.max("early_cutoff")).first()
+    mark = F.broadcast if rows <= max_rows else (lambda df: df)
+    known = cutoffs.where(F.col("early_cutoff").isNotNull()).drop("module_presentation_length")
+    return Cutoffs(table=mark(cutoffs), known=mark(known),
+                   latest=None if latest is None else int(math.floor(latest)),
+                   extra_keys=["fraction"] if "fraction" in cutoffs.columns else [])
 
 
-def early_clicks(student_vle: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def early_clicks(student_vle: DataFrame, cutoffs: DataFrame | Cutoffs) -> DataFrame:
     """Click records on or before their run's cutoff (negative days count, repeats kept).
 
     Records of runs missing from ``cutoffs`` or with a NULL length drop out.  A static
     ``date <= latest cutoff`` filter is added first; it never changes the result but
     reaches the Parquet scan, which can skip row groups of late days.
     """
-    latest = _latest_cutoff_day(cutoffs)
-    if latest is None:
-        clicks = student_vle.where(F.lit(False))
-    else:
-        clicks = student_vle.where(F.col("date") <= F.lit(latest))
-    extra = _extra_keys(cutoffs)
-    joined = clicks.join(_known_cutoffs(cutoffs), COURSE_KEY, "inner")
-    cols = [*COURSE_KEY] + [c for c in student_vle.columns if c not in COURSE_KEY] + extra + ["early_cutoff"]
+    cut = prepare_cutoffs(cutoffs)
+    bound = F.lit(False) if cut.latest is None else (F.col("date") <= F.lit(cut.latest))
+    joined = student_vle.where(bound).join(cut.known, COURSE_KEY, "inner")
+    cols = [*COURSE_KEY] + [c for c in student_vle.columns if c not in COURSE_KEY] + cut.extra_keys + ["early_cutoff"]
     return joined.where(F.col("date") <= F.col("early_cutoff")).select(*cols)
 
 
@@ -127,17 +135,17 @@ def engagement_features(clicks: DataFrame) -> DataFrame:
 
 
 def submission_context(student_assessment: DataFrame, assessments: DataFrame,
-                       cutoffs: DataFrame) -> DataFrame:
+                       cutoffs: DataFrame | Cutoffs) -> DataFrame:
     """Every submission with its assessment's run, type, due day and weight, and the run's cutoff.
 
     Unknown assessment ids keep their row with NULLs in the added columns.
     """
-    extra = _extra_keys(cutoffs)
+    cut = prepare_cutoffs(cutoffs)
     lookup = assessments.select("id_assessment", *COURSE_KEY, "assessment_type", "date", "weight")
     ctx = student_assessment.join(sized_broadcast(lookup), "id_assessment", "left")
-    ctx = ctx.join(sized_broadcast(cutoffs.drop("module_presentation_length")), COURSE_KEY, "left")
+    ctx = ctx.join(cut.table.drop("module_presentation_length"), COURSE_KEY, "left")
     cols = ["id_assessment", "id_student", "date_submitted", "is_banked", "score", *COURSE_KEY,
-            "assessment_type", "date", "weight"] + extra + ["early_cutoff"]
+            "assessment_type", "date", "weight"] + cut.extra_keys + ["early_cutoff"]
     return ctx.select(*cols)
 
 
@@ -160,14 +168,13 @@ def early_submissions(context: DataFrame, pass_mark: float = DEFAULT_PASS_MARK)
     )
 
 
-def early_work(student_assessment: DataFrame, assessments: DataFrame, cutoffs: DataFrame,
+def early_work(student_assessment: DataFrame, assessments: DataFrame, cutoffs: DataFrame | Cutoffs,
                pass_mark: float = DEFAULT_PASS_MARK) -> DataFrame:
     """``early_submissions`` of ``submission_context``, with a pushed-down bound on the submission day."""
-    latest = _latest_cutoff_day(cutoffs)
-    scored = student_assessment.where(F.col("score").isNotNull())
-    scored = scored.where(F.col("date_submitted") <= F.lit(latest)) if latest is not None \
-        else scored.where(F.lit(False))
-    return early_submissions(submission_context(scored, assessments, cutoffs), pass_mark)
+    cut = prepare_cutoffs(cutoffs)
+    bound = F.lit(False) if cut.latest is None else (F.col("date_submitted") <= F.lit(cut.latest))
+    scored = student_assessment.where(F.col("score").isNotNull() & bound)
+    return early_submissions(submission_context(scored, assessments, cut), pass_mark)
 
 
 def assessment_features(submissions: DataFrame) -> DataFrame:
@@ -180,7 +187,7 @@ def assessment_features(submissions: DataFrame) -> DataFrame:
 
 
 def enrolment_context(student_info: DataFrame, student_registration: DataFrame,
-                      cutoffs: DataFrame, fractions: Sequence[float] | None = None) -> DataFrame:
+                      cutoffs: DataFrame | Cutoffs, fractions: Sequence[float] | None = None) -> DataFrame:
     """Every student_info row with registration days, course length and cutoff (repeated keys multiply).
 
     For a sweep (``fractions`` given, ``cutoffs`` keyed by fraction too) every row appears
@@ -192,7 +199,7 @@ def enrolment_context(student_info: DataFrame, student_registration: DataFrame,
     if fractions is not None:
         ctx = ctx.withColumn("fraction", F.explode(F.array(*[F.lit(float(f)) for f in fractions])))
         keys.append("fraction")
-    return ctx.join(sized_broadcast(cutoffs), keys, "left")
+    return ctx.join(prepare_cutoffs(cutoffs).table, keys, "left")
 
 
 def active_enrolments(context: DataFrame) -> DataFrame:
@@ -225,8 +232,8 @@ def combined_enrolments(tables: dict[str, DataFrame], fraction: float | Sequence
     Rows without a registration day are still present and enrolments without
     early clicks or work have NULL features; ``fill_features`` finishes the job.
     """
-    cutoffs = cutoff_table(tables["courses"], fraction)
-    extra = _extra_keys(cutoffs)
+    cutoffs = prepare_cutoffs(cutoff_table(tables["courses"], fraction))
+    extra = cutoffs.extra_keys
     keys = ENROLMENT_KEY + extra
     engagement = engagement_features(early_clicks(tables["student_vle"], cutoffs))
     work = assessment_features(early_work(tables["student_assessment"], tables["assessments"],

@@ -90,42 +90,54 @@ def bin_by_edges(col: str | Column, edges: Sequence[float], labels: Sequence[str
     return expr
 
 
-def pearson(x: str, y: str) -> Column:
-    """Aggregate Pearson correlation over rows where both are non-NULL; NULL if undefined.
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def pearson_sql(x: str, y: str) -> str:
+    """SQL aggregate: Pearson correlation over rows where both are non-NULL; NULL if undefined.
 
-    Built from the centred sums ``regr_sxy``, ``regr_sxx`` and ``regr_syy``, which
-    use pairwise deletion; a constant column or fewer than two pairs gives NULL.
+    Built from the centred sums ``regr_sxy``, ``regr_sxx`` and ``regr_syy``, which use
+    pairwise deletion; a constant column or fewer than two pairs gives NULL.  Rounding
+    noise is clamped to [-1, 1] only where r exists.
     """
-    sxy = F.regr_sxy(F.col(y).cast("double"), F.col(x).cast("double"))
-    sxx = F.regr_sxx(F.col(y).cast("double"), F.col(x).cast("double"))
-    syy = F.regr_syy(F.col(y).cast("double"), F.col(x).cast("double"))
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    # greatest() and least() skip NULL arguments; clamp rounding noise only where r exists
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    a, b = f"CAST({_quoted(x)} AS DOUBLE)", f"CAST({_quoted(y)} AS DOUBLE)"
+    r = f"try_divide(regr_sxy({b}, {a}), sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))"
+    return f"CASE WHEN {r} IS NULL THEN NULL ELSE greatest(-1.0D, least(1.0D, {r})) END"
+
+
+def pearson(x: str, y: str) -> Column:
+    """Aggregate Column form of :func:`pearson_sql`."""
+    return F.expr(pearson_sql(x, y))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r) for every ordered pair, diagonal included, from one aggregate pass.
+    """(col_a, col_b, r) for every ordered pair, diagonal included, from one scan.
 
-    One triangle is aggregated and mirrored; the diagonal is 1 wherever the column
-    varies over at least two rows.
+    Each row is unpivoted (pipelined, never stored) into one (pair, x, y) row per
+    unordered pair, and the centred sums are aggregated per pair: every task emits
+    one partial buffer per pair, and the tiny result is mirrored into both orders.
+    Per-row work equals one wide aggregate's, but each aggregate stays small enough
+    for whole-stage code generation.
     """
     cols = list(columns)
-    aggs, cells = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            if i == j:
-                expr = F.when(F.regr_sxx(F.col(a).cast("double"), F.col(a).cast("double")) > 0, F.lit(1.0))
-            else:
-                expr = pearson(a, b)
-            aggs.append(expr.cast("double").alias(f"r_{i}_{j}"))
-    agg = df.agg(*aggs)
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"r_{min(i, j)}_{max(i, j)}"
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(key).alias("r")))
-    return agg.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    pairs = ", ".join(
+        f"named_struct('i', {i}, 'j', {j}, 'x', CAST({_quoted(a)} AS DOUBLE), 'y', CAST({_quoted(cols[j])} AS DOUBLE))"
+        for i, a in enumerate(cols) for j in range(i, len(cols)))
+    long = df.selectExpr(f"inline(array({pairs}))")
+    sums = long.groupBy("i", "j").agg(
+        F.expr("regr_sxy(y, x)").alias("sxy"), F.expr("regr_sxx(y, x)").alias("sxx"),
+        F.expr("regr_syy(y, x)").alias("syy"))
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    value = F.when(F.col("i") == F.col("j"), F.when(F.col("sxx") > 0, F.lit(1.0))) \
+             .otherwise(F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
+    names = F.array(*[F.lit(c) for c in cols])
+    a, b = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
+    both = F.when(F.col("i") == F.col("j"), F.array(F.struct(a.alias("col_a"), b.alias("col_b")))) \
+            .otherwise(F.array(F.struct(a.alias("col_a"), b.alias("col_b")),
+                               F.struct(b.alias("col_a"), a.alias("col_b"))))
+    out = sums.select(F.explode(both).alias("k"), value.cast("double").alias("r"))
+    return out.select("k.col_a", "k.col_b", "r")
 
 
 def variable_ranges(df: DataFrame, variables: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
