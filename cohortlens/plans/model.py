@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import round_half_even
-from cohortlens.operators import encoding, metrics, sampling, stats
+from cohortlens.operators import balancing, encoding, metrics, sampling, stats
 from cohortlens.operators.features import DEFAULT_FRACTION, FEATURE_COLUMNS
 from cohortlens.operators.profile import single_row
 from cohortlens.plans.features import feature_frame
@@ -217,3 +217,19 @@ def cutoff_sweep_auc(spark: SparkSession, folder: str, fractions: Sequence[float
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of the split plus synthetic minority rows that balance the two classes.
+
+    Neighbours share a module and coarse bands of early clicks, active days and early
+    score; synthetic predictors are interpolated between a row and such a neighbour.
+    """
+    features = feature_frame(spark, folder)
+    split = sampling.stratified_split(features, LABEL, ROW_ID, 0.2, 42)
+    train = split.where(~F.col("in_test")).select(ROW_ID, LABEL, *NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
+    train = write_parquet(train, new_output_dir(spark, "smote_train"))
+    sizes = {r[LABEL]: r["n"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    minority = min(sizes, key=lambda c: (sizes[c], c))
+    return balancing.smote(train, LABEL, minority, NUMERIC_PREDICTORS, ROW_ID, cell_by=["code_module"],
+                           band_by=["sum_click", "days_clicked", "early_weighted_avg_score"], seed=42)
