@@ -27,14 +27,16 @@ def value_counts(df: DataFrame, col: str, weights: dict[str, object] | None = No
               .agg(F.count(F.lit(1)).alias("c"), *extra))
 
 
-def running_totals(counts: DataFrame, sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def running_totals(counts: DataFrame, sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+                   value_range: tuple[float | None, float | None] | None = None) -> DataFrame:
     """Add ``<col>_before`` (total over strictly smaller ``v``) for each count column of ``counts``.
 
     ``counts`` holds one row per distinct DOUBLE ``v``.  The bucket boundaries come from
-    the value range (one small aggregate); bucket offsets from a window over at most
-    ``buckets`` rows; in-bucket totals from a window partitioned by bucket.
+    the value range (one small aggregate unless ``value_range`` is given); bucket
+    offsets from a window over at most ``buckets`` rows; in-bucket totals from a
+    window partitioned by bucket.
     """
-    lo, hi = counts.agg(F.min("v"), F.max("v")).first()
+    lo, hi = value_range if value_range is not None else counts.agg(F.min("v"), F.max("v")).first()
     if lo is None:
         return counts.select("*", *[F.lit(0).cast("bigint").alias(f"{c}_before") for c in sum_cols])
     width = (hi - lo) / buckets if hi > lo else 1.0
@@ -66,11 +68,18 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     between its two neighbours.  Only the handful of values at the needed positions
     reach the driver.
     """
-    counts = value_counts(df, col)
-    ranked = running_totals(counts, ["c"], buckets)
-    n = counts.agg(F.sum("c")).first()[0]
+    counts = value_counts(df, col).persist()
+    try:
+        return _quantiles_of_counts(counts, probs, buckets)
+    finally:
+        counts.unpersist()
+
+
+def _quantiles_of_counts(counts: DataFrame, probs: Sequence[float], buckets: int) -> list[float | None]:
+    n, lo, hi = counts.agg(F.sum("c"), F.min("v"), F.max("v")).first()
     if not n:
         return [None for _ in probs]
+    ranked = running_totals(counts, ["c"], buckets, (lo, hi))
     positions = sorted({k for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
     wanted = None
     for k in positions:

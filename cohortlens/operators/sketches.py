@@ -48,17 +48,19 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float],
 
 
 def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, rsd: float = DISTINCT_RSD,
-                       exact_below: int = EXACT_RECOUNT_BELOW) -> DataFrame:
+                       exact_below: int = EXACT_RECOUNT_BELOW, extra: Sequence | None = None) -> DataFrame:
     """Per group of ``by``: an estimate of distinct ``col`` values, exact for small groups.
 
-    Returns ``by`` columns plus ``approx_distinct``.  The exact recount touches only
-    groups whose estimate is under ``exact_below``; their distinct pairs are bounded
-    by ``exact_below`` per group, so the recount never meets a hot group.
+    Returns ``by`` columns, any ``extra`` aggregates (computed in the same pass) and
+    ``approx_distinct``.  The exact recount touches only groups whose estimate is under
+    ``exact_below``; their distinct pairs are bounded by ``exact_below`` per group, so
+    the recount never meets a hot group.
     """
     by = list(by)
-    sketch = df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    sketch = df.groupBy(*by).agg(*(extra or []), F.approx_count_distinct(col, rsd).alias("_est"))
     small = sketch.where(F.col("_est") < F.lit(exact_below)).select(*by)
     exact = (df.join(small, by, "left_semi").select(*by, col).where(F.col(col).isNotNull()).distinct()
                .groupBy(*by).agg(F.count(F.lit(1)).alias("_exact")))
+    kept = [c for c in sketch.columns if c not in ("_est",)]
     return (sketch.join(exact, by, "left")
-                  .select(*by, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("approx_distinct")))
+                  .select(*kept, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("approx_distinct")))

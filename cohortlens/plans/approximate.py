@@ -31,9 +31,7 @@ def approx_course_click_percentiles(spark: SparkSession, folder: str) -> DataFra
 def approx_site_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Per learning resource over the whole click log: exact rows and clicks, approximate distinct students."""
     clicks = read_tables(spark, folder, ["student_vle"])["student_vle"]
-    totals = clicks.groupBy("id_site").agg(
-        F.count(F.lit(1)).cast("bigint").alias("click_rows"),
-        F.coalesce(F.sum("sum_click"), F.lit(0)).cast("bigint").alias("total_clicks"))
-    reach = sketches.approx_distinct_by(clicks, ["id_site"], "id_student")
-    return totals.join(reach, "id_site").select(
-        "id_site", "click_rows", "total_clicks", F.col("approx_distinct").alias("approx_students"))
+    totals = [F.count(F.lit(1)).cast("bigint").alias("click_rows"),
+              F.coalesce(F.sum("sum_click"), F.lit(0)).cast("bigint").alias("total_clicks")]
+    reach = sketches.approx_distinct_by(clicks, ["id_site"], "id_student", extra=totals)
+    return reach.select("id_site", "click_rows", "total_clicks", F.col("approx_distinct").alias("approx_students"))

@@ -67,9 +67,8 @@ _FITTED: dict[tuple, FittedRisk] = {}
 def design_spec(spark: SparkSession, folder: str, features: DataFrame) -> encoding.DesignSpec:
     """Predictor layout: region levels from all of student_info, module and run levels from the features."""
     info = read_tables(spark, folder, ["student_info"])["student_info"]
-    levels = {"region": encoding.sorted_levels(info, "region"),
-              "code_module": encoding.sorted_levels(features, "code_module"),
-              "code_presentation": encoding.sorted_levels(features, "code_presentation")}
+    levels = {"region": encoding.sorted_levels(info, "region")}
+    levels.update(encoding.sorted_levels_of(features, ["code_module", "code_presentation"]))
     return encoding.DesignSpec(list(NUMERIC_PREDICTORS), levels)
 
 
@@ -133,7 +132,7 @@ def importance_table(spark: SparkSession, fitted: FittedRisk, top: int | None =
 
 def one_hot_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Long design matrix of the feature table: numeric predictors and indicators equal to 1."""
-    features = feature_frame(spark, folder)
+    features = write_parquet(feature_frame(spark, folder), new_output_dir(spark, "design_input"))
     spec = design_spec(spark, folder, features)
     return encoding.long_design(features, spec)
 
