@@ -47,6 +47,8 @@ class ForestSettings:
     seed: int = 42
     test_fraction: float = 0.2
     threshold: float = 0.5
+    # Memory for one iteration's split statistics; more lets one pass grow more nodes.
+    node_memory_mb: int = 2048
 
 
 @dataclass
@@ -77,7 +79,8 @@ def _forest(settings: ForestSettings) -> RandomForestClassifier:
         featuresCol="features", labelCol="label", numTrees=settings.num_trees,
         maxDepth=settings.max_depth, maxBins=settings.max_bins, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-        minInstancesPerNode=1, seed=settings.seed, cacheNodeIds=True, maxMemoryInMB=512)
+        minInstancesPerNode=1, seed=settings.seed, cacheNodeIds=True,
+        maxMemoryInMB=settings.node_memory_mb)
 
 
 def score(model: RandomForestClassificationModel, spec: encoding.DesignSpec, rows: DataFrame,
