@@ -47,6 +47,20 @@ def ordinal_code(c: str | Column, levels: Sequence[str]) -> Column:
     return F.coalesce(position - 1, F.lit(-1)).cast("int")
 
 
+def fill_missing(c: str | Column, value) -> Column:
+    """The value, or ``value`` where it is NULL (a missing category becomes its own level)."""
+    return F.coalesce(_col(c), F.lit(value))
+
+
+def value_labels(c: str | Column, labels: dict) -> Column:
+    """Display label of each listed value; NULL for any other value."""
+    c = _col(c)
+    expr = None
+    for value, label in labels.items():
+        expr = F.when(c == F.lit(value), F.lit(label)) if expr is None else expr.when(c == F.lit(value), F.lit(label))
+    return expr if expr is not None else F.lit(None).cast("string")
+
+
 def member_flag(c: str | Column, values: Sequence[str]) -> Column:
     """1 when the text is one of ``values``, 0 for other text, NULL for NULL."""
     return _col(c).isin(list(values)).cast("int")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from cohortlens import COURSE_KEY, ENROLMENT_KEY
 from cohortlens.functions.expressions import (
     AGE_BANDS, EDUCATION_LEVELS, IMD_BANDS, PASSING_RESULTS, binary_code, below_flag,
-    composite_key, cutoff_day, member_flag, ordinal_code, presence_flag, safe_ratio,
+    composite_key, cutoff_day, fill_missing, member_flag, ordinal_code, presence_flag, safe_ratio,
 )
 from cohortlens.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 
@@ -215,7 +215,7 @@ def encoded_columns() -> dict[str, object]:
         "disability": binary_code("disability", "Y", "N"),
         "age_band": ordinal_code("age_band", AGE_BANDS),
         "highest_education": ordinal_code("highest_education", EDUCATION_LEVELS),
-        "imd_band": ordinal_code(F.coalesce(F.col("imd_band"), F.lit("Unknown")), IMD_BANDS),
+        "imd_band": ordinal_code(fill_missing("imd_band", "Unknown"), IMD_BANDS),
         "passed_course": member_flag("final_result", PASSING_RESULTS),
     }
 

@@ -16,6 +16,7 @@ from cohortlens.functions.expressions import safe_ratio, share
 from cohortlens.operators import features as fops
 from cohortlens.operators import stats
 from cohortlens.operators.joins import sized_broadcast
+from cohortlens.operators.tables import numeric_columns
 from cohortlens.plans.features import feature_frame
 from cohortlens.session import materialize
 from cohortlens.sources.tables import read_tables
@@ -120,7 +121,8 @@ def outcome_class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every pair of the 14 numeric feature columns."""
-    return stats.correlation_matrix(feature_frame(spark, folder), NUMERIC_COLUMNS)
+    feats = feature_frame(spark, folder)
+    return stats.correlation_matrix(feats, numeric_columns(feats))
 
 
 def pair_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,26 @@ def test_density_curves_integrate_to_one(spark, small_dir):
                 (F.col("variable") == variable) & (F.col("passed_course") == cls)).collect())
             total += sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
         assert total == pytest.approx(1.0, abs=0.02)
+
+
+def test_numeric_columns_of_feature_table(spark, small_dir):
+    from cohortlens.operators.tables import numeric_columns
+    assert numeric_columns(jobs.feature_frame(spark, small_dir)) == jobs.NUMERIC_COLUMNS
+
+
+def test_crosstab_counts_and_shares(spark):
+    from cohortlens.functions.expressions import value_labels
+    from cohortlens.operators.tables import crosstab
+    df = spark.createDataFrame([("AAA", 1), ("AAA", 0), ("BBB", 0), ("BBB", 0), ("BBB", 1), (None, 1), ("CCC", None)],
+                               "m string, y int").withColumn("label", value_labels("y", {1: "Pass (%)", 0: "Fail (%)"}))
+    counts = {r.m: (r["Fail (%)"], r["Pass (%)"]) for r in crosstab(df, "m", "label").collect()}
+    assert counts == {"AAA": (1, 1), "BBB": (2, 1)}
+    shares = {r.m: (r["Fail (%)"], r["Pass (%)"]) for r in crosstab(df, "m", "label", normalize=True, places=2).collect()}
+    assert shares == {"AAA": (0.5, 0.5), "BBB": (0.67, 0.33)}
+
+
+def test_ranked_top_k_with_name_ties(spark):
+    from cohortlens.operators.tables import ranked
+    df = spark.createDataFrame([("b", 0.2), ("a", 0.2), ("c", 0.5), ("d", 0.1)], "name string, v double")
+    top = ranked(df, [F.col("v").desc(), "name"], k=3).collect()
+    assert [(r["rank"], r.name) for r in top] == [(1, "c"), (2, "a"), (3, "b")]
