@@ -1,11 +1,13 @@
 """Exact order statistics without a single-task window over all rows.
 
 Global running totals are taken in two levels.  Rows are first reduced to counts
-per distinct value; the distinct values are spread over a bounded number of
-equal-width buckets; running totals are taken over the small table of bucket
-totals and, separately, inside each bucket.  No task ever sees more than one
-bucket's distinct values, and the only table ordered as a whole has at most
-``buckets`` rows per partition key.
+per distinct value; the distinct values are cut into at most ``buckets`` buckets
+at approximate quantiles of the distinct values (so clustered values still spread
+evenly); running totals are taken over the small table of bucket totals and,
+separately, inside each bucket.  No task sees more than about one bucket's share
+of the distinct values, and the only table ordered as a whole has at most
+``buckets`` rows.  The approximation only places bucket boundaries; every total
+is exact.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,27 +30,31 @@ def value_counts(df: DataFrame, col: str, weights: dict[str, object] | None = No
               .agg(F.count(F.lit(1)).alias("c"), *extra))
 
 
-def running_totals(counts: DataFrame, sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS,
-                   value_range: tuple[float | None, float | None] | None = None) -> DataFrame:
+def bucket_splits(counts: DataFrame, buckets: int) -> list[float]:
+    """Increasing split points for ``Bucketizer``: approximate quantiles of the distinct values."""
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.agg(F.percentile_approx("v", probs, 10 * buckets)).first()[0] if probs else []
+    inner = sorted({float(c) for c in (cuts or []) if c is not None and math.isfinite(c)})
+    return [-math.inf, *inner, math.inf]
+
+
+def running_totals(counts: DataFrame, sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``<col>_before`` (total over strictly smaller ``v``) for each count column of ``counts``.
 
-    ``counts`` holds one row per distinct DOUBLE ``v``.  The bucket boundaries come from
-    the value range (one small aggregate unless ``value_range`` is given); bucket
-    offsets from a window over at most ``buckets`` rows; in-bucket totals from a
-    window partitioned by bucket.
+    ``counts`` holds one row per distinct DOUBLE ``v``.  Bucket boundaries come from one
+    approximate-quantile aggregate; bucket offsets from a window over at most
+    ``buckets`` rows; in-bucket totals from a window partitioned by bucket.
     """
-    lo, hi = value_range if value_range is not None else counts.agg(F.min("v"), F.max("v")).first()
-    if lo is None:
-        return counts.select("*", *[F.lit(0).cast("bigint").alias(f"{c}_before") for c in sum_cols])
-    width = (hi - lo) / buckets if hi > lo else 1.0
-    bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-    keyed = counts.withColumn("_b", bucket)
+    splits = bucket_splits(counts, buckets)
+    keyed = Bucketizer(splits=splits, inputCol="v", outputCol="_bd", handleInvalid="keep") \
+        .transform(counts).withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
     totals = keyed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     ordered = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(ordered), F.lit(0)).alias(f"_o_{c}")
                                     for c in sum_cols])
     inner = Window.partitionBy("_b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     within = keyed.select("*", *[F.coalesce(F.sum(c).over(inner), F.lit(0)).alias(f"_w_{c}") for c in sum_cols])
+    # offsets has at most one row per bucket, a bound fixed by construction
     joined = within.join(F.broadcast(offsets), "_b")
     return joined.select(*counts.columns,
                          *[(F.col(f"_o_{c}") + F.col(f"_w_{c}")).cast("bigint").alias(f"{c}_before")
@@ -76,10 +83,10 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
 
 
 def _quantiles_of_counts(counts: DataFrame, probs: Sequence[float], buckets: int) -> list[float | None]:
-    n, lo, hi = counts.agg(F.sum("c"), F.min("v"), F.max("v")).first()
+    n = counts.agg(F.sum("c")).first()[0]
     if not n:
         return [None for _ in probs]
-    ranked = running_totals(counts, ["c"], buckets, (lo, hi))
+    ranked = running_totals(counts, ["c"], buckets)
     positions = sorted({k for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
     wanted = None
     for k in positions:

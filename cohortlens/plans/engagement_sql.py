@@ -1,4 +1,4 @@
-"""Reference SQL for the engagement-kind reports (DuckDB, views named like the tables)."""
+"""Expected-result SQL for the engagement-kind reports (DuckDB, views named like the tables)."""
 
 from cohortlens.plans.feature_sql import EARLY_CLICK_RECORDS_SQL, EARLY_SUBMISSIONS_SQL
 

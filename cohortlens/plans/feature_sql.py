@@ -1,4 +1,4 @@
-"""Reference SQL for the feature jobs, written for DuckDB over views named like the tables.
+"""Expected-result SQL for the feature jobs, written for DuckDB over views named like the tables.
 
 Each constant states what one feature job returns, independently of the Spark
 plan, and the tests compare the job with it.  ``FEATURE_CTE`` is the shared
@@ -96,7 +96,7 @@ FROM student_info i
 
 
 def combined_sql(fraction: float, pass_mark: float = 40.0) -> str:
-    """Reference SQL of the combined enrolment table (before registration filter and filling)."""
+    """Expected-result SQL of the combined enrolment table (before registration filter and filling)."""
     cut = _CUTOFF.format(fraction=fraction)
     return f"""
 WITH cut AS (
@@ -160,7 +160,7 @@ LEFT JOIN ass a ON a.id_student = i.id_student AND a.code_module = i.code_module
 
 
 def features_sql(fraction: float, pass_mark: float = 40.0) -> str:
-    """Reference SQL of the enrolment feature table at one cutoff fraction."""
+    """Expected-result SQL of the enrolment feature table at one cutoff fraction."""
     return f"""
 SELECT passed_course, enrolment_instance_id, date_registration, gender, age_band, region, imd_band,
        highest_education, disability, studied_credits, num_of_prev_attempts,

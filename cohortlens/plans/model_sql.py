@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic parts of the model job (DuckDB, views named like the tables).
+"""Expected-result SQL for the deterministic parts of the model job (DuckDB, views named like the tables).
 
 The long design matrix and the seeded split follow from the data alone; the
 forest's outputs do not, so they have no SQL here.

@@ -1,4 +1,4 @@
-"""Reference SQL for the data-quality jobs (DuckDB, over views named like the tables)."""
+"""Expected-result SQL for the data-quality jobs (DuckDB, over views named like the tables)."""
 
 from cohortlens.plans.feature_sql import COMBINED_DATASET_SQL, ENROLMENT_FEATURES_SQL, combined_sql
 from cohortlens.sources.tables import TABLE_TYPES

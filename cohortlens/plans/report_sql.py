@@ -1,4 +1,4 @@
-"""Reference SQL for the report jobs (DuckDB, over views named like the tables).
+"""Expected-result SQL for the report jobs (DuckDB, over views named like the tables).
 
 Every statement starts from the shared feature-table definition, so the reports are
 checked end to end from the source tables.

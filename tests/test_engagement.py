@@ -1,4 +1,4 @@
-"""Engagement-kind reports against their reference SQL."""
+"""Engagement-kind reports against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from cohortlens.plans import engagement_sql as sql
 from conftest import assert_same_rows, duck_for
 
 
-@pytest.mark.parametrize("job,reference", [(jobs.early_activity_by_type, sql.EARLY_ACTIVITY_BY_TYPE_SQL),
+@pytest.mark.parametrize("job,expected_sql", [(jobs.early_activity_by_type, sql.EARLY_ACTIVITY_BY_TYPE_SQL),
                                            (jobs.submission_timeliness, sql.SUBMISSION_TIMELINESS_SQL)],
                          ids=["early_activity_by_type", "submission_timeliness"])
 @pytest.mark.parametrize("which", ["odd", "small"])
-def test_engagement_reports_match_sql(spark, odd_dir, small_dir, job, reference, which):
+def test_engagement_reports_match_sql(spark, odd_dir, small_dir, job, expected_sql, which):
     folder = odd_dir if which == "odd" else small_dir
-    assert_same_rows(job(spark, folder), duck_for(folder), reference)
+    assert_same_rows(job(spark, folder), duck_for(folder), expected_sql)

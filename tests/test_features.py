@@ -1,4 +1,4 @@
-"""Feature jobs against their reference SQL, on the small and the odd table sets."""
+"""Feature jobs against their expected-result SQL, on the small and the odd table sets."""
 
 from __future__ import annotations
 
@@ -23,9 +23,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_feature_job_matches_sql_on_odd_tables(spark, odd_dir, job, reference):
-    assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), reference)
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_feature_job_matches_sql_on_odd_tables(spark, odd_dir, job, expected_sql):
+    assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), expected_sql)
 
 
 def test_feature_table_schema_and_laws(spark, small_dir):

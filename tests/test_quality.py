@@ -1,4 +1,4 @@
-"""Data-quality jobs against their reference SQL, and CSV round trips."""
+"""Data-quality jobs against their expected-result SQL, and CSV round trips."""
 
 from __future__ import annotations
 
@@ -25,9 +25,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_quality_job_matches_sql_on_odd_tables(spark, odd_dir, job, reference):
-    assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), reference)
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_quality_job_matches_sql_on_odd_tables(spark, odd_dir, job, expected_sql):
+    assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), expected_sql)
 
 
 def test_catalog_reports_missing_table_and_continues(spark, small_dir):

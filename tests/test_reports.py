@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL, plus small hand-checked statistics."""
+"""Report jobs against their expected-result SQL, plus small hand-checked statistics."""
 
 from __future__ import annotations
 
@@ -37,9 +37,9 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql_on_odd_tables(spark, odd_dir, job, reference):
-    assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), reference)
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_matches_sql_on_odd_tables(spark, odd_dir, job, expected_sql):
+    assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), expected_sql)
 
 
 def test_round_half_even_on_doubles(spark):
