@@ -118,3 +118,12 @@ def test_design_matrix_and_split_match_sql(spark, odd_dir):
     con = duck_for(odd_dir)
     assert_same_rows(jobs.one_hot_design_matrix(spark, odd_dir), con, model_sql.ONE_HOT_DESIGN_MATRIX_SQL)
     assert_same_rows(jobs.stratified_split(spark, odd_dir), con, model_sql.STRATIFIED_SPLIT_SQL)
+
+
+def test_split_with_a_heavily_repeated_row(spark):
+    rows = [("hot", 1)] * 300 + [(f"p{i}", 1) for i in range(20)] + [(f"f{i}", 0) for i in range(50)]
+    df = spark.createDataFrame(rows, "enrolment_instance_id string, passed_course int")
+    split = sampling.stratified_split(df, "passed_course", "enrolment_instance_id")
+    assert split.count() == 370
+    got = {r.passed_course: r["count"] for r in split.where("in_test").groupBy("passed_course").count().collect()}
+    assert got == sampling.test_quotas({1: 320, 0: 50}, 0.2)
