@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -207,9 +208,12 @@ def at_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def cutoff_sweep_auc(spark: SparkSession, folder: str, fractions: Sequence[float] = SWEEP_FRACTIONS) -> DataFrame:
     """Train and evaluate the whole job at several cutoff fractions: split sizes and test AUC each."""
+    fractions = [float(f) for f in fractions]
+    # The fits are independent: submitting them from threads lets their jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(fractions)) as pool:
+        fits = list(pool.map(lambda f: fit_risk_model(spark, folder, f), fractions))
     parts = []
-    for f in fractions:
-        fitted = fit_risk_model(spark, folder, f)
+    for f, fitted in zip(fractions, fits):
         sizes = fitted.split.agg(F.count_if(~F.col("in_test")).cast("bigint").alias("train_rows"),
                                  F.count_if(F.col("in_test")).cast("bigint").alias("test_rows"))
         auc = metrics.roc_auc(fitted.test_predictions).select("roc_auc")
