@@ -62,6 +62,8 @@ class FittedRisk:
     model: RandomForestClassificationModel
     test_predictions: DataFrame
     settings: ForestSettings
+    report: DataFrame | None = None
+    auc: DataFrame | None = None
 
 
 _FITTED: dict[tuple, FittedRisk] = {}
@@ -115,9 +117,10 @@ def fit_risk_model(spark: SparkSession, folder: str, fraction: float = DEFAULT_F
                           .select(ROW_ID, LABEL, "prediction", "probability_pass"),
                           f"{out}/test_predictions")
     fitted = FittedRisk(out, features, spec, split, model, preds, settings)
-    metrics.classification_report(preds).write.parquet(f"{out}/classification_report")
-    metrics.roc_auc(preds).write.parquet(f"{out}/roc_auc")
-    importance_table(spark, fitted).write.parquet(f"{out}/feature_importance")
+    fitted.report = write_parquet(metrics.classification_report(preds).coalesce(1),
+                                  f"{out}/classification_report")
+    fitted.auc = write_parquet(metrics.roc_auc(preds).coalesce(1), f"{out}/roc_auc")
+    importance_table(spark, fitted).coalesce(1).write.parquet(f"{out}/feature_importance")
     log.info("risk model written to %s", out)
     _FITTED[key] = fitted
     return fitted
@@ -157,12 +160,12 @@ def summary_row(fitted: FittedRisk) -> DataFrame:
     """One row: train and test sizes, accuracy, AUC, and recall and precision of the at-risk class."""
     sizes = fitted.split.agg(F.count_if(~F.col("in_test")).cast("bigint").alias("train_rows"),
                              F.count_if(F.col("in_test")).cast("bigint").alias("test_rows"))
-    report = metrics.classification_report(fitted.test_predictions)
+    report = fitted.report if fitted.report is not None else metrics.classification_report(fitted.test_predictions)
     cells = report.agg(
         F.max(F.when(F.col("label") == "accuracy", F.col("f1"))).alias("accuracy"),
         F.max(F.when(F.col("label") == "0", F.col("recall"))).alias("fail_recall"),
         F.max(F.when(F.col("label") == "0", F.col("precision"))).alias("fail_precision"))
-    auc = metrics.roc_auc(fitted.test_predictions).select("roc_auc")
+    auc = (fitted.auc if fitted.auc is not None else metrics.roc_auc(fitted.test_predictions)).select("roc_auc")
     merged = single_row(sizes, cells, auc)
     return merged.select("train_rows", "test_rows", "accuracy", "roc_auc", "fail_recall", "fail_precision")
 
@@ -174,12 +177,12 @@ def forest_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, accuracy, macro and weighted averages."""
-    return metrics.classification_report(fit_risk_model(spark, folder).test_predictions)
+    return fit_risk_model(spark, folder).report
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of the pass probability on the test rows."""
-    return metrics.roc_auc(fit_risk_model(spark, folder).test_predictions)
+    return fit_risk_model(spark, folder).auc
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:

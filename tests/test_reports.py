@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import round_half_even
@@ -120,3 +122,24 @@ def test_ranked_top_k_with_name_ties(spark):
     df = spark.createDataFrame([("b", 0.2), ("a", 0.2), ("c", 0.5), ("d", 0.1)], "name string, v double")
     top = ranked(df, [F.col("v").desc(), "name"], k=3).collect()
     assert [(r["rank"], r.name) for r in top] == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_unrounded_rates_sum_to_one_and_matrix_is_symmetric(spark, small_dir):
+    feats = jobs.feature_frame(spark, small_dir)
+    for r in stats.outcome_rates(feats, "code_module", places=6).collect():
+        assert r.fail_rate + r.pass_rate == pytest.approx(1.0, abs=2e-6)
+    cells = {(r.col_a, r.col_b): r.r for r in stats.correlation_matrix(feats, jobs.NUMERIC_COLUMNS).collect()}
+    assert len(cells) == len(jobs.NUMERIC_COLUMNS) ** 2
+    for (a, b), r in cells.items():
+        assert r == cells[(b, a)]
+        assert r is None or -1.0 <= r <= 1.0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=80))
+def test_exact_quantiles_match_brute_force(spark, values):
+    import numpy as np
+    df = spark.createDataFrame([(v,) for v in values], "x int")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = exact_quantiles(df, "x", probs, buckets=8)
+    assert got == pytest.approx(list(np.quantile(np.array(values, dtype=float), probs)))
