@@ -116,14 +116,24 @@ def load_catalog(spark: SparkSession, folder: str,
     return tables, missing
 
 
-def catalog_report(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Keep loaded tables for later SQL jobs as temporary views named like the tables."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def catalog_report(spark: SparkSession, folder: str, names: list[str] | None = None,
+                   keep_views: bool = True) -> DataFrame:
     """One row per requested table: whether it loaded, its row count and its column count.
 
+    Loaded tables stay available to later jobs as temporary views under their names.
     The row counts of all loaded tables come from one union plan, so the whole report is
     a single job of per-file counts (Parquet answers them from footers where it can).
     """
     names = names or COURSE_TABLES
     tables, _ = load_catalog(spark, folder, names)
+    if keep_views:
+        register_views(tables)
     parts = []
     for name in names:
         if name in tables:

@@ -62,3 +62,9 @@ def test_student_info_csv_round_trip_is_exact(spark, odd_dir):
     write_csv(info, path)
     back = read_csv(spark, path, TABLE_TYPES["student_info"])
     assert jobs.csv_round_trip_mismatches(info, back).count() == 0
+
+
+def test_loaded_tables_stay_available_as_views(spark, small_dir):
+    catalog_report(spark, small_dir, ["courses", "assessments"])
+    assert spark.sql("SELECT count(*) AS n FROM courses").first().n > 0
+    assert spark.sql("SELECT count(*) AS n FROM assessments").first().n > 0
