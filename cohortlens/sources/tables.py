@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Declared column types of the seven course tables, in file order.
 TABLE_TYPES: dict[str, list[tuple[str, str]]] = {
@@ -57,11 +56,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spark_schema(name: str) -> T.StructType:
-    """The declared schema of a course table as a Spark ``StructType``."""
-    return T.StructType([
-        T.StructField(col, T._parse_datatype_string(kind), True) for col, kind in TABLE_TYPES[name]
-    ])
+def spark_schema(name: str) -> str:
+    """The declared schema of a course table as a DDL string (``col type, ...``)."""
+    return ", ".join(f"{col} {kind}" for col, kind in TABLE_TYPES[name])
 
 
 def bind_declared_types(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
