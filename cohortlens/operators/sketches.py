@@ -6,7 +6,9 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``), also merged per
   task.  Groups whose estimate is small are recounted exactly, restricted to
   those groups by a semi-join, so small counts are exact while large ones keep
-  the sketch's bounded memory.
+  the sketch's bounded memory.  The sketch table (one row per group) is written to
+the shared folder once, so the source is scanned once for the sketch and once,
+restricted to the small groups, for the recount.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialize
+
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 # Groups estimated below this many distinct values are recounted exactly.
@@ -57,7 +61,9 @@ def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, rsd: float =
     the recount never meets a hot group.
     """
     by = list(by)
-    sketch = df.groupBy(*by).agg(*(extra or []), F.approx_count_distinct(col, rsd).alias("_est"))
+    # The per-group sketch is small (one row per group) and read twice, so it is written once.
+    sketch = materialize(df.groupBy(*by).agg(*(extra or []), F.approx_count_distinct(col, rsd).alias("_est")),
+                         "distinct_sketch")
     small = sketch.where(F.col("_est") < F.lit(exact_below)).select(*by)
     exact = (df.join(small, by, "left_semi").select(*by, col).where(F.col(col).isNotNull()).distinct()
                .groupBy(*by).agg(F.count(F.lit(1)).alias("_exact")))
