@@ -146,7 +146,9 @@ def one_hot_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded 80/20 split of labelled feature rows with exact class quotas."""
-    split = sampling.stratified_split(feature_frame(spark, folder), LABEL, ROW_ID, 0.2, 42)
+    # The split runs several actions over its input, so the feature table is stored once first.
+    features = write_parquet(feature_frame(spark, folder), new_output_dir(spark, "split_input"))
+    split = sampling.stratified_split(features, LABEL, ROW_ID, 0.2, 42)
     return split.select(ROW_ID, LABEL, "in_test")
 
 
@@ -234,7 +236,7 @@ def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
     Neighbours share a module and coarse bands of early clicks, active days and early
     score; synthetic predictors are interpolated between a row and such a neighbour.
     """
-    features = feature_frame(spark, folder)
+    features = write_parquet(feature_frame(spark, folder), new_output_dir(spark, "smote_input"))
     split = sampling.stratified_split(features, LABEL, ROW_ID, 0.2, 42)
     train = split.where(~F.col("in_test")).select(ROW_ID, LABEL, *NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
     train = write_parquet(train, new_output_dir(spark, "smote_train"))
