@@ -208,7 +208,7 @@ def at_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
     scored = score(fitted.model, fitted.spec, fitted.features, fitted.settings.threshold)
     table = scored.select(ROW_ID, "code_module", "code_presentation", LABEL, "probability_pass",
                           (F.col("probability_pass") < F.lit(fitted.settings.threshold)).alias("at_risk"))
-    return write_parquet(table, f"{fitted.out_dir}/at_risk_scores")
+    return write_parquet(table, new_output_dir(spark, "at_risk_scores"))
 
 
 def cutoff_sweep_auc(spark: SparkSession, folder: str, fractions: Sequence[float] = SWEEP_FRACTIONS) -> DataFrame:
