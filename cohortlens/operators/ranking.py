@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 4096
+# Distinct values per bucket the bucket count aims at (one bucket for small inputs).
+VALUES_PER_BUCKET = 1024
 
 
 def value_counts(df: DataFrame, col: str, weights: dict[str, object] | None = None) -> DataFrame:
@@ -38,16 +40,24 @@ def bucket_splits(counts: DataFrame, buckets: int) -> list[float]:
     return [-math.inf, *inner, math.inf]
 
 
-def running_totals(counts: DataFrame, sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def running_totals(counts: DataFrame, sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+                   distinct: int | None = None, values_per_bucket: int = VALUES_PER_BUCKET) -> DataFrame:
     """Add ``<col>_before`` (total over strictly smaller ``v``) for each count column of ``counts``.
 
-    ``counts`` holds one row per distinct DOUBLE ``v``.  Bucket boundaries come from one
+    ``counts`` holds one row per distinct DOUBLE ``v`` (``distinct`` of them, counted if
+    not given).  The bucket count grows with the distinct values, about
+    ``values_per_bucket`` per bucket up to ``buckets``; boundaries come from one
     approximate-quantile aggregate; bucket offsets from a window over at most
     ``buckets`` rows; in-bucket totals from a window partitioned by bucket.
     """
-    splits = bucket_splits(counts, buckets)
-    keyed = Bucketizer(splits=splits, inputCol="v", outputCol="_bd", handleInvalid="keep") \
-        .transform(counts).withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
+    distinct = counts.count() if distinct is None else distinct
+    wanted = min(buckets, max(1, math.ceil(distinct / values_per_bucket)))
+    if wanted == 1:
+        keyed = counts.withColumn("_b", F.lit(0))
+    else:
+        splits = bucket_splits(counts, wanted)
+        keyed = Bucketizer(splits=splits, inputCol="v", outputCol="_bd", handleInvalid="keep") \
+            .transform(counts).withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
     totals = keyed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     ordered = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", *[F.coalesce(F.sum(f"_t_{c}").over(ordered), F.lit(0)).alias(f"_o_{c}")
@@ -67,8 +77,8 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS) -> list[float | None]:
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS,
+                    values_per_bucket: int = VALUES_PER_BUCKET) -> list[float | None]:
     """Linearly interpolated quantiles of the non-NULL values of ``col`` (repeats count).
 
     The value at zero-based position ``p * (n - 1)`` of the sorted values, interpolated
@@ -77,16 +87,17 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     """
     counts = value_counts(df, col).persist()
     try:
-        return _quantiles_of_counts(counts, probs, buckets)
+        return _quantiles_of_counts(counts, probs, buckets, values_per_bucket)
     finally:
         counts.unpersist()
 
 
-def _quantiles_of_counts(counts: DataFrame, probs: Sequence[float], buckets: int) -> list[float | None]:
-    n = counts.agg(F.sum("c")).first()[0]
+def _quantiles_of_counts(counts: DataFrame, probs: Sequence[float], buckets: int,
+                         values_per_bucket: int) -> list[float | None]:
+    n, distinct = counts.agg(F.sum("c"), F.count(F.lit(1))).first()
     if not n:
         return [None for _ in probs]
-    ranked = running_totals(counts, ["c"], buckets)
+    ranked = running_totals(counts, ["c"], buckets, distinct, values_per_bucket)
     positions = sorted({k for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
     wanted = None
     for k in positions:

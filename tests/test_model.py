@@ -127,3 +127,15 @@ def test_split_with_a_heavily_repeated_row(spark):
     assert split.count() == 370
     got = {r.passed_course: r["count"] for r in split.where("in_test").groupBy("passed_course").count().collect()}
     assert got == sampling.test_quotas({1: 320, 0: 50}, 0.2)
+
+
+def test_auc_is_the_same_with_many_buckets(spark):
+    from cohortlens.operators import ranking
+    rows = [(i % 2, (i * 37 % 101) / 101.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "passed_course int, probability_pass double")
+    counts = (df.groupBy(F.col("probability_pass").alias("v"))
+                .agg(F.count(F.lit(1)).alias("c"), F.count_if(F.col("passed_course") == 0).alias("neg")))
+    one = {r.v: r.neg_before for r in ranking.running_totals(counts, ["neg"]).collect()}
+    many = {r.v: r.neg_before for r in ranking.running_totals(counts, ["neg"], buckets=16,
+                                                              values_per_bucket=5).collect()}
+    assert one == many

@@ -68,7 +68,7 @@ def test_exact_quantiles_match_sorted_list_with_many_buckets(spark):
     values = [(i * 7919) % 1000 - 300 for i in range(2000)] + [None, None]
     df = spark.createDataFrame([(v,) for v in values], "x int")
     probs = [0.0, 0.1, 0.33, 0.5, 0.9, 1.0]
-    got = exact_quantiles(df, "x", probs, buckets=16)
+    got = exact_quantiles(df, "x", probs, buckets=16, values_per_bucket=50)
     ordered = sorted(v for v in values if v is not None)
     for p, g in zip(probs, got):
         pos = p * (len(ordered) - 1)
@@ -141,5 +141,5 @@ def test_exact_quantiles_match_brute_force(spark, values):
     import numpy as np
     df = spark.createDataFrame([(v,) for v in values], "x int")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, "x", probs, buckets=8)
+    got = exact_quantiles(df, "x", probs, buckets=8, values_per_bucket=4)
     assert got == pytest.approx(list(np.quantile(np.array(values, dtype=float), probs)))
