@@ -32,7 +32,7 @@ JOBS = {
     **{name: getattr(model, name) for name in [
         "one_hot_design_matrix", "stratified_split", "risk_model", "forest_test_predictions",
         "classification_report", "roc_auc", "feature_importance", "top_feature_correlation",
-        "at_risk_scoring", "cutoff_sweep_auc", "smote_oversample"]},
+        "at_risk_scoring", "cutoff_sweep_auc", "smote_oversample", "balanced_risk_model"]},
     **{name: getattr(approximate, name) for name in [
         "approx_click_quartile_edges", "approx_course_click_percentiles", "approx_site_reach"]},
     **{name: getattr(engagement, name) for name in ["early_activity_by_type", "submission_timeliness"]},

@@ -244,3 +244,35 @@ def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
     minority = min(sizes, key=lambda c: (sizes[c], c))
     return balancing.smote(train, LABEL, minority, NUMERIC_PREDICTORS, ROW_ID, cell_by=["code_module"],
                            band_by=["sum_click", "days_clicked", "early_weighted_avg_score"], seed=42)
+
+
+def balanced_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's test metrics trained as is and trained on SMOTE-balanced rows, side by side.
+
+    Both forests use the same split, settings and test rows; only the training rows
+    differ, so the two summary rows show what balancing the classes changes.
+    """
+    fitted = fit_risk_model(spark, folder)
+    settings = fitted.settings
+    train = fitted.split.where(~F.col("in_test")).select(ROW_ID, LABEL, *NUMERIC_PREDICTORS,
+                                                          *CATEGORICAL_PREDICTORS)
+    sizes = {r[LABEL]: r["n"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    minority = min(sizes, key=lambda c: (sizes[c], c))
+    out = new_output_dir(spark, "balanced_risk_model")
+    balanced = write_parquet(balancing.smote(train, LABEL, minority, NUMERIC_PREDICTORS, ROW_ID,
+                                             cell_by=["code_module"],
+                                             band_by=["sum_click", "days_clicked", "early_weighted_avg_score"],
+                                             seed=settings.seed), f"{out}/training_rows")
+    assembled = encoding.vector_assembler(balanced, fitted.spec).withColumn("label", F.col(LABEL).cast("double"))
+    assembled = assembled.repartition(spark.sparkContext.defaultParallelism, ROW_ID).sortWithinPartitions(ROW_ID)
+    model = _forest(settings).fit(assembled.select("features", "label"))
+    model.write().save(f"{out}/model")
+    preds = write_parquet(score(model, fitted.spec, fitted.split.where(F.col("in_test")), settings.threshold)
+                          .select(ROW_ID, LABEL, "prediction", "probability_pass"), f"{out}/test_predictions")
+    rebalanced = FittedRisk(out, fitted.features, fitted.spec, fitted.split, model, preds, settings)
+    train_rows = balanced.agg(F.count(F.lit(1)).cast("bigint").alias("train_rows"))
+    original = summary_row(fitted).select(F.lit("original").alias("training"), "*")
+    resampled = single_row(summary_row(rebalanced).drop("train_rows"), train_rows) \
+        .select(F.lit("smote").alias("training"), "train_rows", "test_rows", "accuracy", "roc_auc",
+                "fail_recall", "fail_precision")
+    return original.unionByName(resampled)

@@ -139,3 +139,13 @@ def test_auc_is_the_same_with_many_buckets(spark):
     many = {r.v: r.neg_before for r in ranking.running_totals(counts, ["neg"], buckets=16,
                                                               values_per_bucket=5).collect()}
     assert one == many
+
+
+def test_balanced_forest_is_compared_on_the_same_test_rows(spark, small_dir):
+    rows = {r.training: r for r in jobs.balanced_risk_model(spark, small_dir).collect()}
+    assert set(rows) == {"original", "smote"}
+    assert rows["original"].test_rows == rows["smote"].test_rows
+    split = jobs.fit_risk_model(spark, small_dir).split.where("NOT in_test")
+    counts = [r["count"] for r in split.groupBy("passed_course").count().collect()]
+    assert rows["smote"].train_rows == 2 * max(counts)
+    assert 0.0 <= rows["smote"].accuracy <= 1.0
