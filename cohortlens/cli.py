@@ -35,7 +35,8 @@ JOBS = {
         "at_risk_scoring", "cutoff_sweep_auc", "smote_oversample", "balanced_risk_model"]},
     **{name: getattr(approximate, name) for name in [
         "approx_click_quartile_edges", "approx_course_click_percentiles", "approx_site_reach"]},
-    **{name: getattr(engagement, name) for name in ["early_activity_by_type", "submission_timeliness"]},
+    **{name: getattr(engagement, name) for name in ["early_activity_by_type", "submission_timeliness",
+                                                              "early_weekly_engagement"]},
     "engagement_clustering": segments.engagement_clustering,
     "early_engagement_stream": streams.early_engagement_stream,
     "early_assessment_stream": streams.early_assessment_stream,

@@ -66,3 +66,25 @@ def submission_timeliness(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("score").alias("mean_score"),
         share(F.col("failed_assessment") == 1).alias("fail_share"),
         safe_ratio(F.count_if(F.col("passed_course") == 1), labelled).alias("pass_rate"))
+
+
+def early_weekly_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week from the course start (up to the cutoff) and outcome class: how many kept
+    enrolments were active and their mean clicks, counting inactive enrolments as zero.
+
+    Week ``w`` holds days ``7w`` to ``7w + 6`` (days before the start give negative weeks).
+    """
+    tables = feature_inputs(spark, folder)
+    cutoffs = fops.prepare_cutoffs(fops.cutoff_table(tables["courses"]))
+    clicks = fops.early_clicks(tables["student_vle"], cutoffs) \
+        .withColumn("week", F.floor(F.col("date") / F.lit(7)).cast("int"))
+    per_week = clicks.groupBy(*ENROLMENT_KEY, "week").agg(F.coalesce(F.sum("sum_click"), F.lit(0)).alias("clicks"))
+    kept = _kept_rows(tables, cutoffs).where(F.col("passed_course").isNotNull())
+    class_sizes = kept.groupBy("passed_course").agg(F.count(F.lit(1)).alias("class_rows"))
+    weekly = kept.join(per_week, ENROLMENT_KEY).groupBy("week", "passed_course").agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_enrolments"),
+        F.sum("clicks").alias("clicks"))
+    # class_sizes has one row per outcome class
+    return weekly.join(F.broadcast(class_sizes), "passed_course").select(
+        "week", "passed_course", F.col("class_rows").cast("bigint").alias("enrolments"), "active_enrolments",
+        safe_ratio("clicks", "class_rows").alias("mean_clicks"))

@@ -48,3 +48,23 @@ FROM timed t JOIN kept k
   ON k.id_student = t.id_student AND k.code_module = t.code_module AND k.code_presentation = t.code_presentation
 GROUP BY t.timing
 """
+
+EARLY_WEEKLY_ENGAGEMENT_SQL = f"""
+WITH {_KEPT.strip()},
+labelled AS (SELECT * FROM kept WHERE passed_course IS NOT NULL),
+sizes AS (SELECT passed_course, count(*) AS class_rows FROM labelled GROUP BY passed_course),
+per_week AS (
+  SELECT id_student, code_module, code_presentation, CAST(floor(date / 7) AS INTEGER) AS week,
+         coalesce(sum(sum_click), 0) AS clicks
+  FROM ({EARLY_CLICK_RECORDS_SQL}) e
+  GROUP BY id_student, code_module, code_presentation, CAST(floor(date / 7) AS INTEGER)),
+weekly AS (
+  SELECT w.week, l.passed_course, count(*) AS active_enrolments, sum(w.clicks) AS clicks
+  FROM labelled l JOIN per_week w
+    ON w.id_student = l.id_student AND w.code_module = l.code_module AND w.code_presentation = l.code_presentation
+  GROUP BY w.week, l.passed_course)
+SELECT w.week, w.passed_course, CAST(s.class_rows AS BIGINT) AS enrolments,
+       CAST(w.active_enrolments AS BIGINT) AS active_enrolments,
+       CAST(w.clicks AS DOUBLE) / s.class_rows AS mean_clicks
+FROM weekly w JOIN sizes s USING (passed_course)
+"""

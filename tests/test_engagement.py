@@ -10,8 +10,9 @@ from conftest import assert_same_rows, duck_for
 
 
 @pytest.mark.parametrize("job,expected_sql", [(jobs.early_activity_by_type, sql.EARLY_ACTIVITY_BY_TYPE_SQL),
-                                           (jobs.submission_timeliness, sql.SUBMISSION_TIMELINESS_SQL)],
-                         ids=["early_activity_by_type", "submission_timeliness"])
+                                           (jobs.submission_timeliness, sql.SUBMISSION_TIMELINESS_SQL),
+                                           (jobs.early_weekly_engagement, sql.EARLY_WEEKLY_ENGAGEMENT_SQL)],
+                         ids=["early_activity_by_type", "submission_timeliness", "early_weekly_engagement"])
 @pytest.mark.parametrize("which", ["odd", "small"])
 def test_engagement_reports_match_sql(spark, odd_dir, small_dir, job, expected_sql, which):
     folder = odd_dir if which == "odd" else small_dir
