@@ -1,0 +1 @@
+"""Reusable DataFrame operators: early features, statistics, ranking, sampling, metrics, profiling and sketches."""
