@@ -26,6 +26,12 @@ class Words(NamedTuple):
     bounds: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    sums: np.ndarray
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Codes of the words' first ``size`` bytes; a shorter word's own code."""
+        stops = np.minimum(self.starts + size, self.ends)
+        return mixed((self.sums[stops] - self.sums[self.starts]) * _power(1, len(self.data) + 1)[self.starts])
 
 
 def _byte_values(separators: set[int]) -> np.ndarray:
@@ -76,7 +82,7 @@ def split_words(texts: pa.Array, values: np.ndarray = SPACED) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(of_bytes * _power(0, len(data)), out=sums[1:])
     codes = (sums[stops] - sums[starts]) * _power(1, len(data) + 1)[starts]
-    return Words(mixed(codes), starts, stops, np.searchsorted(starts, offsets), data, offsets)
+    return Words(mixed(codes), starts, stops, np.searchsorted(starts, offsets), data, offsets, sums)
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
