@@ -124,7 +124,7 @@ def _linked(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarr
     return label
 
 
-_MEMBER = "team long, id long, size long, grams binary"
+_MEMBER = "team long, id long, size long, common double, grams binary"
 
 
 def _links_within(members: DataFrame, percent: int) -> DataFrame:
@@ -154,24 +154,28 @@ def _links_within(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _against_hubs(members: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
-    """Compare the members of large teams with their hubs; ``teams`` are the smaller ones that each then joins."""
+    """Compare the members of large teams with their hubs; ``teams`` are the smaller ones that each then joins.
+
+    The hub is the member with the most ``common`` n-grams.  What only the hub has or lacks would
+    be part of every other member's difference, and keep them all together.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for team, own, size, grams, hub, hub_size, hub_grams in zip(*(c.to_pylist() for c in batch.columns)):
+            for team, own, size, common, grams, hub, hub_size, hub_grams in zip(*(c.to_pylist() for c in batch.columns)):
                 apart = np.setxor1d(np.frombuffer(grams, np.uint64), np.frombuffer(hub_grams, np.uint64), assume_unique=True)
                 rarest = apart[np.lexsort((apart, order[_slots(apart)]))][:size * (100 - percent) // percent + 1]
-                out.append((own, size, apart.tobytes(), hub, bool(_similar(size, hub_size, len(apart), percent)),
+                out.append((own, size, common, apart.tobytes(), hub, bool(_similar(size, hub_size, len(apart), percent)),
                             mixed(rarest + np.uint64(team % (1 << 64))).view(np.int64).tolist()))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names=names)
 
-    names = ["id", "size", "grams", "hub", "linked", "teams"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
-    hubs = members.groupBy("team").agg(F.min(F.struct(F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("grams").alias("hub_grams"))).alias("h")) \
-        .select("team", "h.*")
-    return materialize(members.join(hubs, "team").where("id != hub").select("team", "id", "size", "grams", "hub", "hub_size", "hub_grams").mapInArrow(
-        run, "id long, size long, grams binary, hub long, linked boolean, teams array<long>"), "similar_hubs")
+    names = ["id", "size", "common", "grams", "hub", "linked", "teams"]
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
+    hubs = members.groupBy("team").agg(F.max(F.struct("common", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("grams").alias("hub_grams"))).alias("h")) \
+        .select("team", "h.hub", "h.hub_size", "h.hub_grams")
+    return materialize(members.join(hubs, "team").where("id != hub").select("team", "id", "size", "common", "grams", "hub", "hub_size", "hub_grams").mapInArrow(
+        run, "id long, size long, common double, grams binary, hub long, linked boolean, teams array<long>"), "similar_hubs")
 
 
 def similar_links(members: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
@@ -186,7 +190,7 @@ def similar_links(members: DataFrame, order: np.ndarray, percent: int) -> DataFr
             return found
         compared = _against_hubs(members.join(large, "team", "left_semi"), order, percent)
         found = found.union(compared.where("linked").select("id", "hub"))
-        nearer = compared.select(F.explode("teams").alias("team"), "id", "size", "grams", "linked")
+        nearer = compared.select(F.explode("teams").alias("team"), "id", "size", "common", "grams", "linked")
         # A team whose members are all linked to the hub is connected already.
         unsettled = nearer.groupBy("team").agg(F.min("linked").alias("all"), F.count("*").alias("n")).where("NOT all AND n > 1").select("team")
         members = materialize(nearer.drop("linked").join(unsettled, "team", "left_semi"), "similar_members")
@@ -227,7 +231,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
             for rows in text_slices(batch):
                 grams = list(ngram_sets(rows["text"], size))
                 yield pa.RecordBatch.from_arrays([rows["team"], rows["id"], pa.array([len(g) for g in grams], pa.int64()),
-                                                  pa.array([g.tobytes() for g in grams], pa.binary())], names=["team", "id", "size", "grams"])
+                                                  pa.array([float(np.log1p(shared.value[_slots(g)]).mean()) for g in grams]),
+                                                  pa.array([g.tobytes() for g in grams], pa.binary())], names=["team", "id", "size", "common", "grams"])
 
     chosen = sized_broadcast(materialize(distinct.join(teams, "id").select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "id", "team"), "ngram_teams"))
     members = materialize(hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
