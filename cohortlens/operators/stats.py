@@ -127,10 +127,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = df.selectExpr(f"inline(array({pairs}))")
     sums = long.groupBy("i", "j").agg(
         F.expr("regr_sxy(y, x)").alias("sxy"), F.expr("regr_sxx(y, x)").alias("sxx"),
-        F.expr("regr_syy(y, x)").alias("syy"))
+        F.expr("regr_syy(y, x)").alias("syy"),
+        # Merged partial sums leave a constant column a tiny variance; its range is exact.
+        F.expr("min(x) FILTER (WHERE y IS NOT NULL) < max(x) FILTER (WHERE y IS NOT NULL) "
+               "AND min(y) FILTER (WHERE x IS NOT NULL) < max(y) FILTER (WHERE x IS NOT NULL)").alias("varies"))
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    value = F.when(F.col("i") == F.col("j"), F.when(F.col("sxx") > 0, F.lit(1.0))) \
-             .otherwise(F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
+    value = F.when(F.col("i") == F.col("j"), F.when(F.col("varies"), F.lit(1.0))) \
+             .otherwise(F.when(F.col("varies") & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
     names = F.array(*[F.lit(c) for c in cols])
     a, b = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
     both = F.when(F.col("i") == F.col("j"), F.array(F.struct(a.alias("col_a"), b.alias("col_b")))) \
@@ -199,7 +202,7 @@ def class_density(df: DataFrame, variables: Sequence[str], label: str = "passed_
     totals = stats.groupBy("variable").agg(F.sum("n").alias("total"))
     stats = stats.join(totals, "variable")
     h = F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    stats = stats.withColumn("h", h).where((F.col("n") >= 2) & (F.col("h") > 0))
+    stats = stats.withColumn("h", h).where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
     start = F.col("lo") - F.lit(cut) * F.col("h")
     step = (F.col("hi") - F.col("lo") + F.lit(2 * cut) * F.col("h")) / F.lit(float(points - 1))
     grid = stats.select("variable", label, "n", "total", "h",

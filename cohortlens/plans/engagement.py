@@ -59,13 +59,14 @@ def submission_timeliness(spark: SparkSession, folder: str) -> DataFrame:
     timed = work.join(due, "id_assessment").withColumn("timing", timing_level(due="due_day")) \
                 .select(*ENROLMENT_KEY, "timing", "score", "failed_assessment")
     joined = timed.join(_kept_rows(tables, cutoffs), ENROLMENT_KEY)
-    labelled = F.count(F.col("passed_course"))
+    enrolment = F.struct(*ENROLMENT_KEY)
     return joined.groupBy("timing").agg(
         F.count(F.lit(1)).cast("bigint").alias("submissions"),
         F.countDistinct(*ENROLMENT_KEY).cast("bigint").alias("enrolments"),
         F.avg("score").alias("mean_score"),
         share(F.col("failed_assessment") == 1).alias("fail_share"),
-        safe_ratio(F.count_if(F.col("passed_course") == 1), labelled).alias("pass_rate"))
+        safe_ratio(F.countDistinct(F.when(F.col("passed_course") == 1, enrolment)),
+                   F.countDistinct(F.when(F.col("passed_course").isNotNull(), enrolment))).alias("pass_rate"))
 
 
 def early_weekly_engagement(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,14 +98,14 @@ def combined_dataset_export(spark: SparkSession, folder: str) -> DataFrame:
     filled = fops.fill_features(fops.combined_enrolments(feature_inputs(spark, folder)))
     path = new_output_dir(spark, "combined_dataset")
     write_csv(filled.select(*fops.COMBINED_COLUMNS), path)
-    return read_csv(spark, path, COMBINED_TYPES)
+    return read_csv(spark, path, COMBINED_TYPES, tokens=[""])  # the export writes no other mark for NULL
 
 
 def export_and_read_back(df: DataFrame, types: list[tuple[str, str]], name: str) -> DataFrame:
     """Write ``df`` as header CSV to a new shared folder and read it back typed by header name."""
     path = new_output_dir(df.sparkSession, name)
     write_csv(df, path)
-    return read_csv(df.sparkSession, path, types)
+    return read_csv(df.sparkSession, path, types, tokens=[""])
 
 
 def csv_round_trip_mismatches(original: DataFrame, restored: DataFrame) -> DataFrame:

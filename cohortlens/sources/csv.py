@@ -26,8 +26,12 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
+# A file whose fields may hold line breaks is read by one task, so files stay moderate.
+ROWS_PER_FILE = 200_000
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV files into the new folder ``path``.
@@ -38,6 +42,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
        .options(**_CSV_OPTIONS)
        .option("nullValue", "")
+       .option("maxRecordsPerFile", ROWS_PER_FILE)
        .csv(path))
 
 
@@ -56,6 +61,7 @@ def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
     """
     raw = (spark.read.options(**_CSV_OPTIONS)
            .option("inferSchema", "false")
+           .option("multiLine", "true")
            .option("nullValue", None)
            .option("emptyValue", "")
            .option("mode", "PERMISSIVE")
