@@ -53,3 +53,9 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], list], schema
 def documents(df: DataFrame) -> DataFrame:
     """The id and text of ``df``: other columns are left out, whatever their names."""
     return df.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def filtered(docs: DataFrame, keep: Callable[[DataFrame], DataFrame], needed: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """The rows that ``keep`` leaves, with all columns of ``docs`` unchanged, also those named like columns that it adds."""
+    names = [c if c in needed else f"_column{i}" for i, c in enumerate(docs.columns)]
+    return keep(docs.toDF(*names)).select(*names).toDF(*docs.columns)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrow_tasks import add_columns, documents
+from cohortlens.llm.arrow_tasks import add_columns, documents, filtered
 from cohortlens.llm.words import PLAIN, split_words
 from cohortlens.sources.tables import table_path
 
@@ -152,4 +152,4 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without contaminated documents."""
-    return count_hits(mark_passages(docs, benchmark)).where("NOT contaminated").select(*docs.columns)
+    return filtered(docs, lambda d: count_hits(mark_passages(d, benchmark)).where("NOT contaminated"))

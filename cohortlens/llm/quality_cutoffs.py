@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.arrow_tasks import filtered
 from cohortlens.operators.joins import sized_broadcast
 from cohortlens.session import materialize
 from cohortlens.sources.tables import table_path
@@ -129,4 +130,5 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def of_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the rules reject; ``labels`` (doc_id, quality) covers some of them."""
     labelled = docs.select("doc_id", "text", "lang").join(sized_broadcast(labels.select("doc_id", "quality")), "doc_id")
-    return judged(with_measures(docs), safe_cutoffs(with_measures(labelled))).where("kept").select(*docs.columns)
+    cutoffs = safe_cutoffs(with_measures(labelled))
+    return filtered(docs, lambda d: judged(with_measures(d), cutoffs).where("kept"), ("text", "lang"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrow_tasks import add_columns, documents
+from cohortlens.llm.arrow_tasks import add_columns, documents, filtered
 from cohortlens.llm.words import PLAIN, Words, split_words
 from cohortlens.sources.tables import table_path
 
@@ -179,4 +179,4 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more."""
-    return score(docs, model).where(F.col("score") < threshold).select(*docs.columns)
+    return filtered(docs, lambda d: score(d, model).where(F.col("score") < threshold))
