@@ -23,8 +23,8 @@ per_type AS (
   FROM ({EARLY_CLICK_RECORDS_SQL}) e JOIN vle v ON v.id_site = e.id_site
   GROUP BY e.id_student, e.code_module, e.code_presentation, v.activity_type)
 SELECT p.activity_type, CAST(count(*) AS BIGINT) AS enrolments, CAST(count(k.passed_course) AS BIGINT) AS labelled,
-       CAST(count(DISTINCT (t.id_student, t.code_module, t.code_presentation)) FILTER (WHERE k.passed_course = 1) AS DOUBLE)
-         / nullif(count(DISTINCT (t.id_student, t.code_module, t.code_presentation)) FILTER (WHERE k.passed_course IS NOT NULL), 0) AS pass_rate,
+       CASE WHEN count(k.passed_course) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE k.passed_course = 1) AS DOUBLE) / count(k.passed_course) END AS pass_rate,
        avg(p.type_clicks) AS mean_clicks
 FROM kept k JOIN per_type p
   ON p.id_student = k.id_student AND p.code_module = k.code_module AND p.code_presentation = k.code_presentation
@@ -42,8 +42,8 @@ SELECT t.timing, CAST(count(*) AS BIGINT) AS submissions,
        CAST(count(DISTINCT (t.id_student, t.code_module, t.code_presentation)) AS BIGINT) AS enrolments,
        avg(t.score) AS mean_score,
        CAST(count(*) FILTER (WHERE t.failed_assessment = 1) AS DOUBLE) / count(*) AS fail_share,
-       CASE WHEN count(k.passed_course) = 0 THEN NULL
-            ELSE CAST(count(*) FILTER (WHERE k.passed_course = 1) AS DOUBLE) / count(k.passed_course) END AS pass_rate
+       CAST(count(DISTINCT (t.id_student, t.code_module, t.code_presentation)) FILTER (WHERE k.passed_course = 1) AS DOUBLE)
+         / nullif(count(DISTINCT (t.id_student, t.code_module, t.code_presentation)) FILTER (WHERE k.passed_course IS NOT NULL), 0) AS pass_rate
 FROM timed t JOIN kept k
   ON k.id_student = t.id_student AND k.code_module = t.code_module AND k.code_presentation = t.code_presentation
 GROUP BY t.timing
