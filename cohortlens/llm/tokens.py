@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 # Pieces kept in a process, about 150 bytes each.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 400_000
 
 
 def default_vocabulary() -> str:
