@@ -1,11 +1,16 @@
 """The early-warning classifier: design matrix, split, random forest, evaluation, explanation.
 
-``fit_risk_model`` does the whole job once per (folder, cutoff fraction, forest
-settings) in a session and keeps the result, so the queries that report on the
-same model (predictions, metrics, importances, correlations, scoring) reuse it.
+``fit_risk_model`` does the whole job once per state of the input files, cutoff
+fraction and forest settings in a Spark application, so the queries that report on
+the same model (predictions, metrics, importances, correlations, scoring) share it.
 Every step writes its output to a fresh folder under the shared root: the
-feature table, the split, the fitted model, test predictions, the class report,
-the AUC and the importances.
+feature table, the split, the fitted model with its predictor layout, test
+predictions, the class report, the AUC and the importances.  ``load_risk_model``
+reads the model back from that folder for scoring in a later session.
+
+The forest is kept in memory whole, so it is fitted on at most
+``ForestSettings.fit_rows`` training rows, drawn in class proportion.  Splitting,
+scoring and evaluation cover every row.
 """
 
 from __future__ import annotations
@@ -14,19 +19,20 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.expressions import round_half_even
+from cohortlens.functions.expressions import round_half_even, safe_ratio
 from cohortlens.operators import balancing, encoding, metrics, sampling, stats
 from cohortlens.operators.features import DEFAULT_FRACTION, FEATURE_COLUMNS
 from cohortlens.operators.profile import single_row
-from cohortlens.plans.features import feature_frame
+from cohortlens.plans.features import FEATURE_INPUTS, feature_frame
 from cohortlens.session import new_output_dir, write_parquet
-from cohortlens.sources.tables import read_tables
+from cohortlens.sources.tables import file_state, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +42,9 @@ ROW_ID = "enrolment_instance_id"
 NUMERIC_PREDICTORS = [c for c in FEATURE_COLUMNS if c not in
                       (LABEL, ROW_ID, "region", "code_module", "code_presentation")]
 CATEGORICAL_PREDICTORS = ["region", "code_module", "code_presentation"]
+# Quantities that oversampling may interpolate; the other predictors are codes and are copied.
+INTERPOLATED = ["date_registration", "studied_credits", "num_of_prev_attempts", "sum_click", "days_clicked",
+                "early_weighted_avg_score"]
 SWEEP_FRACTIONS = [0.10, 0.25, 0.50]
 
 
@@ -50,6 +59,8 @@ class ForestSettings:
     threshold: float = 0.5
     # Memory for one iteration's split statistics; more lets one pass grow more nodes.
     node_memory_mb: int = 2048
+    # Training rows the forest is fitted on at most; the trees grow with them.
+    fit_rows: int = 1_000_000
 
 
 @dataclass
@@ -60,11 +71,16 @@ class FittedRisk:
     spec: encoding.DesignSpec
     split: DataFrame
     model: RandomForestClassificationModel
-    test_predictions: DataFrame
+    # Test rows with all feature columns, their prediction and their pass probability.
+    scored_test: DataFrame
     settings: ForestSettings
     report: DataFrame | None = None
     auc: DataFrame | None = None
 
+    @property
+    def test_predictions(self) -> DataFrame:
+        return self.scored_test.select(ROW_ID, LABEL, "prediction", "probability_pass")
+
 
 _FITTED: dict[tuple, FittedRisk] = {}
 
@@ -86,6 +102,18 @@ def _forest(settings: ForestSettings) -> RandomForestClassifier:
         maxMemoryInMB=settings.node_memory_mb)
 
 
+def fit_forest(rows: DataFrame, spec: encoding.DesignSpec, settings: ForestSettings) -> RandomForestClassificationModel:
+    """Fit the forest on labelled ``rows``, or on ``fit_rows`` of them in class proportion if there are more."""
+    n = rows.count()
+    if n > settings.fit_rows:
+        drawn = sampling.stratified_split(rows, LABEL, ROW_ID, Fraction(settings.fit_rows, n), settings.seed + 1,
+                                          flag="_drawn")
+        rows = drawn.where("_drawn").drop("_drawn")
+    train = encoding.vector_assembler(rows, spec).withColumn("label", F.col(LABEL).cast("double"))
+    train = train.repartition(rows.sparkSession.sparkContext.defaultParallelism, ROW_ID).sortWithinPartitions(ROW_ID)
+    return _forest(settings).fit(train.select("features", "label"))
+
+
 def score(model: RandomForestClassificationModel, spec: encoding.DesignSpec, rows: DataFrame,
           threshold: float = 0.5) -> DataFrame:
     """Rows with ``probability_pass`` (mean of the trees' class-1 leaf shares) and the 0/1 prediction."""
@@ -100,7 +128,8 @@ def score(model: RandomForestClassificationModel, spec: encoding.DesignSpec, row
 def fit_risk_model(spark: SparkSession, folder: str, fraction: float = DEFAULT_FRACTION,
                    settings: ForestSettings = ForestSettings()) -> FittedRisk:
     """Build features, split, fit the forest on training rows, score test rows; write every output."""
-    key = (folder, float(fraction), settings)
+    inputs = tuple(file_state(spark, folder, name) for name in FEATURE_INPUTS)
+    key = (spark.sparkContext.applicationId, folder, inputs, float(fraction), settings)
     if key in _FITTED:
         return _FITTED[key]
     out = new_output_dir(spark, "risk_model")
@@ -108,15 +137,13 @@ def fit_risk_model(spark: SparkSession, folder: str, fraction: float = DEFAULT_F
     spec = design_spec(spark, folder, features)
     split = write_parquet(sampling.stratified_split(features, LABEL, ROW_ID, settings.test_fraction,
                                                     settings.seed), f"{out}/split")
-    train = encoding.vector_assembler(split.where(~F.col("in_test")), spec) \
-        .withColumn("label", F.col(LABEL).cast("double"))
-    train = train.repartition(spark.sparkContext.defaultParallelism, ROW_ID).sortWithinPartitions(ROW_ID)
-    model = _forest(settings).fit(train.select("features", "label"))
+    model = fit_forest(split.where(~F.col("in_test")), spec, settings)
     model.write().save(f"{out}/model")
-    preds = write_parquet(score(model, spec, split.where(F.col("in_test")), settings.threshold)
-                          .select(ROW_ID, LABEL, "prediction", "probability_pass"),
-                          f"{out}/test_predictions")
-    fitted = FittedRisk(out, features, spec, split, model, preds, settings)
+    spark.createDataFrame([(c, spec.levels[c]) for c in spec.levels], "predictor string, levels array<string>") \
+         .coalesce(1).write.parquet(f"{out}/levels")
+    scored = write_parquet(score(model, spec, split.where(F.col("in_test")), settings.threshold),
+                           f"{out}/test_predictions")
+    fitted = FittedRisk(out, features, spec, split, model, scored, settings)
     fitted.report = write_parquet(metrics.classification_report(preds).coalesce(1),
                                   f"{out}/classification_report")
     fitted.auc = write_parquet(metrics.roc_auc(preds).coalesce(1), f"{out}/roc_auc")
@@ -126,6 +153,13 @@ def fit_risk_model(spark: SparkSession, folder: str, fraction: float = DEFAULT_F
     return fitted
 
 
+def load_risk_model(spark: SparkSession, saved: str) -> tuple[RandomForestClassificationModel, encoding.DesignSpec]:
+    """The forest and its predictor layout from the folder that a fit has written (``FittedRisk.out_dir``)."""
+    levels = {r.predictor: list(r.levels) for r in spark.read.parquet(f"{saved}/levels").collect()}
+    spec = encoding.DesignSpec(list(NUMERIC_PREDICTORS), {c: levels[c] for c in CATEGORICAL_PREDICTORS})
+    return RandomForestClassificationModel.load(f"{saved}/model"), spec
+
+
 def importance_table(spark: SparkSession, fitted: FittedRisk, top: int | None = None) -> DataFrame:
     """Predictors ranked by impurity importance (descending, ties by name): (rank, feature, importance)."""
     names = fitted.spec.names()
@@ -202,15 +236,75 @@ def top_feature_correlation(spark: SparkSession, folder: str, top: int = 15) ->
     return stats.correlation_matrix(wide, names)
 
 
-def at_risk_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every feature row with the fitted forest and flag those at risk of not passing."""
-    fitted = fit_risk_model(spark, folder)
-    scored = score(fitted.model, fitted.spec, fitted.features, fitted.settings.threshold)
-    table = scored.select(ROW_ID, "code_module", "code_presentation", LABEL, "probability_pass",
-                          (F.col("probability_pass") < F.lit(fitted.settings.threshold)).alias("at_risk"))
+def at_risk_scoring(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    """Score every feature row and flag those at risk of not passing.
+
+    ``saved`` names the folder of an earlier fit whose forest is to be used; without it, one is fitted.
+    """
+    threshold = ForestSettings().threshold
+    if saved is None:
+        fitted = fit_risk_model(spark, folder)
+        model, spec, features = fitted.model, fitted.spec, fitted.features
+    else:
+        model, spec = load_risk_model(spark, saved)
+        features = feature_frame(spark, folder)
+    table = score(model, spec, features, threshold).select(
+        ROW_ID, "code_module", "code_presentation", LABEL, "probability_pass",
+        (F.col("probability_pass") < F.lit(threshold)).alias("at_risk"))
     return write_parquet(table, new_output_dir(spark, "at_risk_scores"))
 
 
+def risk_errors_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed failing students and false alarms of the forest on the test rows, per demographic group.
+
+    A row per factor and level: codes as plain decimals, region as its text; rows without a value are left out.
+    """
+    factors = ["gender", "age_band", "highest_education", "imd_band", "disability", "region"]
+    levels = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level"))
+                                 for f in factors]))
+    rows = fit_risk_model(spark, folder).scored_test.select(levels.alias("g"), LABEL, "prediction") \
+        .where(F.col("g.level").isNotNull())
+    failed, passed = F.col(LABEL) == 0, F.col(LABEL) == 1
+    counts = rows.groupBy("g.factor", "g.level").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(failed).alias("failed"),
+        F.count_if(failed & (F.col("prediction") == 1)).alias("missed"),
+        F.count_if(passed & (F.col("prediction") == 0)).alias("false_alarms"))
+    return counts.select("*", safe_ratio("missed", "failed").alias("miss_rate"),
+                         safe_ratio("false_alarms", F.col("test_rows") - F.col("failed")).alias("false_alarm_rate"))
+
+
+def next_presentation_forecast(spark: SparkSession, folder: str,
+                               settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Train on past presentations and test on the latest one, as for a new cohort.
+
+    A row per module of the latest presentation and one for all of them (``code_module`` NULL);
+    no rows when there is no earlier presentation to learn from.
+    """
+    out = new_output_dir(spark, "next_presentation")
+    features = write_parquet(feature_frame(spark, folder), f"{out}/features")
+    labelled = features.where(F.col(LABEL).isNotNull())
+    latest = labelled.agg(F.max("code_presentation")).first()[0]
+    past = labelled.where(F.col("code_presentation") < F.lit(latest))
+    schema = ("code_module string, test_rows bigint, failed bigint, flagged bigint, caught bigint, roc_auc double")
+    if latest is None or past.isEmpty():
+        return spark.createDataFrame([], schema)
+    spec = design_spec(spark, folder, features)
+    model = fit_forest(past, spec, settings)
+    model.write().save(f"{out}/model")
+    scored = write_parquet(score(model, spec, labelled.where(F.col("code_presentation") == F.lit(latest)),
+                                 settings.threshold), f"{out}/test_predictions")
+    failed, flagged = F.col(LABEL) == 0, F.col("prediction") == 0
+    counts = scored.groupBy("code_module").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(failed).alias("failed"),
+        F.count_if(flagged).alias("flagged"), F.count_if(failed & flagged).alias("caught")).collect()
+    # One small report per module: a university has few of them.
+    rows = [(r.code_module, r.test_rows, r.failed, r.flagged, r.caught,
+             metrics.roc_auc(scored.where(F.col("code_module") == F.lit(r.code_module))).first().roc_auc)
+            for r in counts]
+    rows.append((None, *[sum(r[i] for r in counts) for i in range(1, 5)], metrics.roc_auc(scored).first().roc_auc))
+    return spark.createDataFrame(rows, schema)
+
+
 def cutoff_sweep_auc(spark: SparkSession, folder: str, fractions: Sequence[float] = SWEEP_FRACTIONS) -> DataFrame:
     """Train and evaluate the whole job at several cutoff fractions: split sizes and test AUC each."""
     fractions = [float(f) for f in fractions]
@@ -230,20 +324,23 @@ def cutoff_sweep_auc(spark: SparkSession, folder: str, fractions: Sequence[float
     return out
 
 
+def balanced_training_rows(train: DataFrame, seed: int) -> DataFrame:
+    """Training rows plus synthetic rows of the smaller class, so both classes are equal in size."""
+    rows = train.select(ROW_ID, LABEL, *NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
+    sizes = {r[LABEL]: r["n"] for r in rows.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    minority = min(sizes, key=lambda c: (sizes[c], c), default=0)
+    return balancing.smote(rows, LABEL, minority, INTERPOLATED, ROW_ID, alike=["code_module"], seed=seed)
+
+
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows of the split plus synthetic minority rows that balance the two classes.
 
-    Neighbours share a module and coarse bands of early clicks, active days and early
-    score; synthetic predictors are interpolated between a row and such a neighbour.
+    Amounts are interpolated between a row and a near neighbour, preferably of the same module; codes are copied.
     """
-    features = write_parquet(feature_frame(spark, folder), new_output_dir(spark, "smote_input"))
-    split = sampling.stratified_split(features, LABEL, ROW_ID, 0.2, 42)
-    train = split.where(~F.col("in_test")).select(ROW_ID, LABEL, *NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
-    train = write_parquet(train, new_output_dir(spark, "smote_train"))
-    sizes = {r[LABEL]: r["n"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    minority = min(sizes, key=lambda c: (sizes[c], c))
-    return balancing.smote(train, LABEL, minority, NUMERIC_PREDICTORS, ROW_ID, cell_by=["code_module"],
-                           band_by=["sum_click", "days_clicked", "early_weighted_avg_score"], seed=42)
+    out = new_output_dir(spark, "smote_oversample")
+    features = write_parquet(feature_frame(spark, folder), f"{out}/features")
+    split = write_parquet(sampling.stratified_split(features, LABEL, ROW_ID, 0.2, 42), f"{out}/split")
+    return write_parquet(balanced_training_rows(split.where(~F.col("in_test")), 42), f"{out}/training_rows")
 
 
 def balanced_risk_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,22 +351,14 @@ def balanced_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     fitted = fit_risk_model(spark, folder)
     settings = fitted.settings
-    train = fitted.split.where(~F.col("in_test")).select(ROW_ID, LABEL, *NUMERIC_PREDICTORS,
-                                                          *CATEGORICAL_PREDICTORS)
-    sizes = {r[LABEL]: r["n"] for r in train.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    minority = min(sizes, key=lambda c: (sizes[c], c))
     out = new_output_dir(spark, "balanced_risk_model")
-    balanced = write_parquet(balancing.smote(train, LABEL, minority, NUMERIC_PREDICTORS, ROW_ID,
-                                             cell_by=["code_module"],
-                                             band_by=["sum_click", "days_clicked", "early_weighted_avg_score"],
-                                             seed=settings.seed), f"{out}/training_rows")
-    assembled = encoding.vector_assembler(balanced, fitted.spec).withColumn("label", F.col(LABEL).cast("double"))
-    assembled = assembled.repartition(spark.sparkContext.defaultParallelism, ROW_ID).sortWithinPartitions(ROW_ID)
-    model = _forest(settings).fit(assembled.select("features", "label"))
+    balanced = write_parquet(balanced_training_rows(fitted.split.where(~F.col("in_test")), settings.seed),
+                             f"{out}/training_rows")
+    model = fit_forest(balanced, fitted.spec, settings)
     model.write().save(f"{out}/model")
-    preds = write_parquet(score(model, fitted.spec, fitted.split.where(F.col("in_test")), settings.threshold)
-                          .select(ROW_ID, LABEL, "prediction", "probability_pass"), f"{out}/test_predictions")
-    rebalanced = FittedRisk(out, fitted.features, fitted.spec, fitted.split, model, preds, settings)
+    scored = write_parquet(score(model, fitted.spec, fitted.split.where(F.col("in_test")), settings.threshold),
+                           f"{out}/test_predictions")
+    rebalanced = FittedRisk(out, fitted.features, fitted.spec, fitted.split, model, scored, settings)
     train_rows = balanced.agg(F.count(F.lit(1)).cast("bigint").alias("train_rows"))
     original = summary_row(fitted).select(F.lit("original").alias("training"), "*")
     resampled = single_row(summary_row(rebalanced).drop("train_rows"), train_rows) \

@@ -56,6 +56,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def file_state(spark: SparkSession, folder: str, name: str) -> tuple[int, int, int]:
+    """Modification time, bytes and number of files of table ``name``: they change when its files do."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = files.getContentSummary(path)
+    return files.getFileStatus(path).getModificationTime(), content.getLength(), content.getFileCount()
+
+
 def spark_schema(name: str) -> str:
     """The declared schema of a course table as a DDL string (``col type, ...``)."""
     return ", ".join(f"{col} {kind}" for col, kind in TABLE_TYPES[name])

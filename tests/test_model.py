@@ -72,17 +72,42 @@ def test_split_is_exact_and_independent_of_partitioning(spark):
     assert per_class == sampling.test_quotas({0: 69, 1: 35}, 0.2)
 
 
-def test_smote_balances_classes(spark):
-    rows = [(f"m{i}", 0, float(i), float(i % 5), "A" if i % 2 else "B") for i in range(30)] + \
-           [(f"M{i}", 1, float(i), float(i % 7), "A") for i in range(71)]
-    df = spark.createDataFrame(rows, "id string, y int, a double, b double, g string")
-    out = balancing.smote(df, "y", 0, ["a", "b"], "id", cell_by=["g"], band_by=["a"], slot_size=4)
-    counts = {r.y: r["count"] for r in out.groupBy("y").count().collect()}
-    assert counts == {0: 71, 1: 71}
+def _class_sizes(df):
+    return {r.y: r["count"] for r in df.groupBy("y").count().collect()}
+
+
+def test_smote_balances_classes_between_near_rows(spark):
+    rows = [(f"m{i}", 0, float(i), 3, "A" if i % 2 else "B") for i in range(200)] + \
+           [(f"M{i}", 1, float(i), i % 7, "A") for i in range(571)]
+    df = spark.createDataFrame(rows, "id string, y int, a double, code int, g string")
+    out = balancing.smote(df, "y", 0, ["a"], "id", alike=["g"])
+    assert _class_sizes(out) == {0: 571, 1: 571}
     synth = out.where("synthetic").collect()
-    assert len({r.id for r in synth}) == 41
+    assert len({r.id for r in synth}) == 371
     for r in synth:
-        assert 0.0 <= r.a <= 29.0 and r.source_id != r.partner_id
+        here, there = int(r.source_id[1:]), int(r.partner_id[1:])
+        assert 0 < abs(here - there) <= 10 and (here - there) % 2 == 0  # near, and of the same group
+        assert min(here, there) <= r.a <= max(here, there)
+        assert r.code == 3
+
+
+@pytest.mark.parametrize("minority", [
+    [("m", 0, 1.0, "A")],
+    [("m", 0, 1.0, "A")] * 3,
+    [("m", 0, 1.0, "A"), ("n", 0, None, "B")],
+    [(f"m{i}", 0, float(i), "A") for i in range(9)] + [("lone", 0, 900.0, "C")],
+], ids=["one row", "one row repeated", "missing value", "alone in its group"])
+def test_smote_is_exact_for_any_minority(spark, minority):
+    df = spark.createDataFrame(minority + [(f"M{i}", 1, float(i), "A") for i in range(64)],
+                               "id string, y int, a double, g string")
+    assert _class_sizes(balancing.smote(df, "y", 0, ["a"], "id", alike=["g"])) == {0: 64, 1: 64}
+
+
+def test_copies_are_numbered_across_blocks(spark):
+    df = spark.createDataFrame([("a", 25_000), ("b", 1), ("c", 0)], "k string, n long")
+    got = {r.k: (r.c, r.d, r.top) for r in sampling.expand_copies(df, "n", "i").groupBy("k").agg(
+        F.count("i").alias("c"), F.count_distinct("i").alias("d"), F.max("i").alias("top")).collect()}
+    assert got == {"a": (25_000, 25_000, 25_000), "b": (1, 1, 1)}
 
 
 @pytest.fixture(scope="module")
