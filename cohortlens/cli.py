@@ -18,7 +18,8 @@ JOBS = {
     **{name: getattr(features, name) for name in [
         "course_cutoffs", "early_click_records", "submission_context", "early_submissions",
         "engagement_features", "assessment_features", "enrolment_context", "active_enrolments",
-        "encoded_student_info", "enrolment_features", "cutoff_fraction_sweep"]},
+        "encoded_student_info", "enrolment_features", "cutoff_fraction_sweep",
+        "features_from_csv"]},
     **{name: getattr(reports, name) for name in [
         "outcome_by_early_failure", "outcome_by_prev_attempts", "outcome_by_click_quartile",
         "outcome_by_imd_band", "outcome_by_module", "outcome_by_presentation", "risk_factor_report",
@@ -32,11 +33,12 @@ JOBS = {
     **{name: getattr(model, name) for name in [
         "one_hot_design_matrix", "stratified_split", "risk_model", "forest_test_predictions",
         "classification_report", "roc_auc", "feature_importance", "top_feature_correlation",
-        "at_risk_scoring", "cutoff_sweep_auc", "smote_oversample", "balanced_risk_model"]},
+        "at_risk_scoring", "cutoff_sweep_auc", "smote_oversample", "balanced_risk_model",
+        "risk_errors_by_group", "next_presentation_forecast"]},
     **{name: getattr(approximate, name) for name in [
         "approx_click_quartile_edges", "approx_course_click_percentiles", "approx_site_reach"]},
     **{name: getattr(engagement, name) for name in ["early_activity_by_type", "submission_timeliness",
-                                                              "early_weekly_engagement"]},
+                                                              "early_weekly_engagement", "inactivity_risk"]},
     "engagement_clustering": segments.engagement_clustering,
     "early_engagement_stream": streams.early_engagement_stream,
     "early_assessment_stream": streams.early_assessment_stream,

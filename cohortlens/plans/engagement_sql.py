@@ -4,7 +4,8 @@ from cohortlens.plans.feature_sql import EARLY_CLICK_RECORDS_SQL, EARLY_SUBMISSI
 
 _KEPT = """
 kept AS (
-  SELECT i.id_student, i.code_module, i.code_presentation,
+  SELECT i.id_student, i.code_module, i.code_presentation, r.date_registration,
+         CAST(0.25 AS DOUBLE) * c.module_presentation_length AS early_cutoff,
          CAST(CASE WHEN i.final_result IS NULL THEN NULL
                    WHEN i.final_result IN ('Pass', 'Distinction') THEN 1 ELSE 0 END AS INTEGER) AS passed_course
   FROM student_info i
@@ -52,7 +53,6 @@ GROUP BY t.timing
 EARLY_WEEKLY_ENGAGEMENT_SQL = f"""
 WITH {_KEPT.strip()},
 labelled AS (SELECT * FROM kept WHERE passed_course IS NOT NULL),
-sizes AS (SELECT passed_course, count(*) AS class_rows FROM labelled GROUP BY passed_course),
 per_week AS (
   SELECT id_student, code_module, code_presentation, CAST(floor(date / 7) AS INTEGER) AS week,
          coalesce(sum(sum_click), 0) AS clicks
@@ -63,8 +63,33 @@ weekly AS (
   FROM labelled l JOIN per_week w
     ON w.id_student = l.id_student AND w.code_module = l.code_module AND w.code_presentation = l.code_presentation
   GROUP BY w.week, l.passed_course)
-SELECT w.week, w.passed_course, CAST(s.class_rows AS BIGINT) AS enrolments,
+SELECT w.week, w.passed_course, CAST(count(*) AS BIGINT) AS enrolments,
        CAST(w.active_enrolments AS BIGINT) AS active_enrolments,
-       CAST(w.clicks AS DOUBLE) / s.class_rows AS mean_clicks
-FROM weekly w JOIN sizes s USING (passed_course)
+       CAST(w.clicks AS DOUBLE) / count(*) AS mean_clicks
+FROM weekly w JOIN labelled l ON l.passed_course = w.passed_course AND l.early_cutoff >= 7 * w.week
+GROUP BY w.week, w.passed_course, w.active_enrolments, w.clicks
+"""
+
+INACTIVITY_RISK_SQL = f"""
+WITH {_KEPT.strip()},
+spans AS (
+  SELECT row_number() OVER () AS n, *, greatest(0, date_registration) AS first_day, floor(early_cutoff) AS last_day
+  FROM kept WHERE passed_course IS NOT NULL),
+silent AS (
+  SELECT s.n, d.day, d.day - row_number() OVER (PARTITION BY s.n ORDER BY d.day) AS stretch
+  FROM spans s JOIN (SELECT unnest(range(0, 1000)) AS day) d ON d.day BETWEEN s.first_day AND s.last_day
+  WHERE NOT EXISTS (SELECT 1 FROM ({EARLY_CLICK_RECORDS_SQL}) e
+                    WHERE e.id_student = s.id_student AND e.code_module = s.code_module
+                      AND e.code_presentation = s.code_presentation AND e.date = d.day)),
+longest AS (SELECT n, max(days) AS days FROM (SELECT n, stretch, count(*) AS days FROM silent GROUP BY n, stretch)
+            GROUP BY n),
+gaps AS (
+  SELECT CAST(floor(coalesce(l.days, 0) / 7) AS INTEGER) AS gap_weeks, s.passed_course
+  FROM spans s LEFT JOIN longest l USING (n) WHERE s.first_day <= s.last_day),
+counts AS (SELECT gap_weeks, count(*) AS total, count(*) FILTER (WHERE passed_course = 1) AS passed
+           FROM gaps GROUP BY gap_weeks)
+SELECT gap_weeks, o.label AS passed_course_label, CAST(o.n AS BIGINT) AS enrolments,
+       round_even(CAST(o.n AS DOUBLE) / total * 100, 0) / 100 AS share
+FROM (SELECT gap_weeks, total, unnest([{{'label': 'Pass (%)', 'n': passed}},
+                                       {{'label': 'Fail (%)', 'n': total - passed}}]) AS o FROM counts)
 """

@@ -18,6 +18,7 @@ from cohortlens import COURSE_KEY, ENROLMENT_KEY
 from cohortlens.operators import features as ops
 from cohortlens.operators.profile import staged_missing_counts
 from cohortlens.session import new_output_dir, write_parquet
+from cohortlens.sources.csv import import_course_tables
 from cohortlens.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -141,6 +142,13 @@ def feature_frame(spark: SparkSession, folder: str, fraction: float | Sequence[f
     return ops.enrolment_feature_frame(feature_inputs(spark, folder), fraction, pass_mark)
 
 
+def features_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """The feature table straight from the seven published CSV files, which are first stored as typed tables."""
+    folder = new_output_dir(spark, "course_tables")
+    import_course_tables(spark, csv_folder, folder)
+    return enrolment_features(spark, folder)
+
+
 def cutoff_fraction_sweep(spark: SparkSession, folder: str,
                           fractions: Sequence[float] = SWEEP_FRACTIONS) -> DataFrame:
     """Rebuild the feature table at several cutoff fractions in one pass and summarise each."""

@@ -144,9 +144,9 @@ def fit_risk_model(spark: SparkSession, folder: str, fraction: float = DEFAULT_F
     scored = write_parquet(score(model, spec, split.where(F.col("in_test")), settings.threshold),
                            f"{out}/test_predictions")
     fitted = FittedRisk(out, features, spec, split, model, scored, settings)
-    fitted.report = write_parquet(metrics.classification_report(preds).coalesce(1),
+    fitted.report = write_parquet(metrics.classification_report(fitted.test_predictions).coalesce(1),
                                   f"{out}/classification_report")
-    fitted.auc = write_parquet(metrics.roc_auc(preds).coalesce(1), f"{out}/roc_auc")
+    fitted.auc = write_parquet(metrics.roc_auc(fitted.test_predictions).coalesce(1), f"{out}/roc_auc")
     importance_table(spark, fitted).coalesce(1).write.parquet(f"{out}/feature_importance")
     log.info("risk model written to %s", out)
     _FITTED[key] = fitted

@@ -6,6 +6,10 @@ not trim leading or trailing spaces (Spark's CSV writer trims by default).
 Import binds columns by header name, turns the common missing-value tokens into
 NULL, keeps every other field's characters exactly, and converts numeric columns
 with ``try_cast`` so a malformed number becomes NULL instead of failing the job.
+Columns without a declared type take one from all their values.
+
+``import_course_tables`` turns the seven CSV files in which the course data is
+published into the Parquet tables that every job reads.
 """
 
 from __future__ import annotations
@@ -13,6 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.sources.tables import TABLE_TYPES, bind_declared_types, table_path
+
+# File name of each course table as published.
+COURSE_FILES = {
+    "courses": "courses.csv", "assessments": "assessments.csv", "vle": "vle.csv",
+    "student_info": "studentInfo.csv", "student_registration": "studentRegistration.csv",
+    "student_assessment": "studentAssessment.csv", "student_vle": "studentVLE.csv",
+}
+
 # Field values read as missing, the standard pandas missing-value token list.
 MISSING_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
@@ -51,13 +64,24 @@ def null_tokens(col: str, tokens: list[str] = MISSING_TOKENS):
     return F.when(F.col(col).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(col))
 
 
+def value_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """The narrowest type that holds every value of each text column: whole numbers, decimals, else text."""
+    if not columns:
+        return {}
+    whole = [F.col(c).rlike("^[+-]?[0-9]+$") & F.col(c).try_cast("bigint").isNotNull() for c in columns]
+    decimal = [F.col(c).rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$") for c in columns]
+    fits = df.agg(*[F.bool_and(w).alias(f"w{i}") for i, w in enumerate(whole)],
+                  *[F.bool_and(d).alias(f"d{i}") for i, d in enumerate(decimal)]).first()
+    return {c: "bigint" if fits[f"w{i}"] else "double" if fits[f"d{i}"] else "string" for i, c in enumerate(columns)}
+
+
 def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
              tokens: list[str] = MISSING_TOKENS) -> DataFrame:
     """Read header CSV files and bind ``types`` to columns by header name.
 
     All fields are read as text first (so nothing is inferred or bound by position),
     missing-value tokens become NULL, then declared non-text columns are converted.
-    Undeclared columns are kept as text after the declared ones.
+    Undeclared columns follow the declared ones, typed by their values.
     """
     raw = (spark.read.options(**_CSV_OPTIONS)
            .option("inferSchema", "false")
@@ -75,5 +99,18 @@ def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
     for col, kind in types:
         cleaned = null_tokens(col, tokens)
         out.append((cleaned if kind == "string" else cleaned.try_cast(kind)).alias(col))
-    extra = [null_tokens(col, tokens).alias(col) for col in raw.columns if col not in declared]
-    return raw.select(*out, *extra)
+    extra = [col for col in raw.columns if col not in declared]
+    found = value_types(raw.select(*[null_tokens(col, tokens).alias(col) for col in extra]), extra)
+    return raw.select(*out, *[null_tokens(col, tokens).cast(found[col]).alias(col) for col in extra])
+
+
+def import_course_tables(spark: SparkSession, csv_folder: str, folder: str) -> None:
+    """Write the course tables in ``csv_folder`` as typed Parquet tables into the new ``folder``.
+
+    Declared text stays text; numbers are read by their values first, so that whole numbers
+    written as decimals ("3.0") survive.
+    """
+    for name, file in COURSE_FILES.items():
+        texts = [(col, kind) for col, kind in TABLE_TYPES[name] if kind == "string"]
+        table = read_csv(spark, f"{csv_folder.rstrip('/')}/{file}", texts)
+        bind_declared_types(table, TABLE_TYPES[name]).write.mode("errorifexists").parquet(table_path(folder, name))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -174,3 +177,30 @@ def test_balanced_forest_is_compared_on_the_same_test_rows(spark, small_dir):
     counts = [r["count"] for r in split.groupBy("passed_course").count().collect()]
     assert rows["smote"].train_rows == 2 * max(counts)
     assert 0.0 <= rows["smote"].accuracy <= 1.0
+
+
+def test_errors_by_group_add_up(spark, small_dir):
+    rows = jobs.risk_errors_by_group(spark, small_dir).collect()
+    preds = jobs.fit_risk_model(spark, small_dir).test_predictions.collect()
+    gender = [r for r in rows if r.factor == "gender"]
+    assert sum(r.test_rows for r in gender) == len(preds)
+    assert sum(r.missed for r in gender) == sum(p.passed_course == 0 and p.prediction == 1 for p in preds)
+    assert sum(r.false_alarms for r in gender) == sum(p.passed_course == 1 and p.prediction == 0 for p in preds)
+
+
+def test_saved_forest_scores_alike(spark, small_dir):
+    fitted = jobs.fit_risk_model(spark, small_dir)
+    fresh, again = [{(r.enrolment_instance_id, round(r.probability_pass, 9), r.at_risk) for r in df.collect()}
+                    for df in (jobs.at_risk_scoring(spark, small_dir),
+                               jobs.at_risk_scoring(spark, small_dir, saved=fitted.out_dir))]
+    assert fresh == again
+
+
+def test_changed_input_gives_a_new_model(spark, small_dir, tmp_path):
+    folder = shutil.copytree(small_dir, tmp_path / "tables")
+    few = jobs.ForestSettings(num_trees=2, max_depth=3, fit_rows=20)
+    first = jobs.fit_risk_model(spark, str(folder), settings=few)
+    assert jobs.fit_risk_model(spark, str(folder), settings=few) is first
+    info = pq.read_table(folder / "student_info.parquet")
+    pq.write_table(info.slice(0, len(info) // 2), folder / "student_info.parquet")
+    assert jobs.fit_risk_model(spark, str(folder), settings=few).split.count() < first.split.count()
