@@ -68,7 +68,8 @@ def value_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     """The narrowest type that holds every value of each text column: whole numbers, decimals, else text."""
     if not columns:
         return {}
-    whole = [F.col(c).rlike("^[+-]?[0-9]+$") & F.col(c).try_cast("bigint").isNotNull() for c in columns]
+    whole = [F.col(c).isNull() | (F.col(c).rlike("^[+-]?[0-9]+$") & F.col(c).try_cast("bigint").isNotNull())
+             for c in columns]
     decimal = [F.col(c).rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$") for c in columns]
     fits = df.agg(*[F.bool_and(w).alias(f"w{i}") for i, w in enumerate(whole)],
                   *[F.bool_and(d).alias(f"d{i}") for i, d in enumerate(decimal)]).first()

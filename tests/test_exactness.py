@@ -35,3 +35,11 @@ def test_compaction_leaves_the_newest_batch_in_the_log(spark, tmp_path):
     compact(spark, path, ["k"], schema)
     spark.createDataFrame([(2, 21, 1)], schema).write.mode("append").parquet(path)  # the rest of batch 1
     assert sorted(map(tuple, latest_rows(spark, path, ["k"], schema).collect())) == [(1, 11), (2, 21)]
+
+
+def test_undeclared_csv_columns_take_the_type_of_all_their_values(spark):
+    from cohortlens.sources.csv import value_types
+    df = spark.createDataFrame([("1", "1", "1", "1d"), (None, "-2.5e1", "x", "2"), ("007", None, "3", "3")],
+                               "whole string, decimal string, mixed string, suffixed string")
+    assert value_types(df, df.columns) == {"whole": "bigint", "decimal": "double", "mixed": "string",
+                                           "suffixed": "string"}
