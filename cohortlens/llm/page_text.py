@@ -35,6 +35,8 @@ _MAIN = {"article", "main"}
 _DROPPED = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "img", "ins", "del", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
+#: Inline elements that can hold an advert or a share link.
+_MARKED_INLINE = {"span", "a", "label", "small"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Parts of class names, ids and roles that mark what isn't the article.
 _MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
@@ -53,7 +55,7 @@ def blocks(page: str) -> list[tuple[bool, str]]:
     """
     out: list[tuple[bool, str]] = []
     parts: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, in an article, dropped
+    open_: list[tuple[str, bool, int]] = []  # element, in an article, dropped elements from here up
     at = 0
 
     def close_block() -> None:
@@ -75,11 +77,16 @@ def blocks(page: str) -> list[tuple[bool, str]]:
         if name in _INLINE:
             if name == "br":
                 parts.append(" ")
-            if not (name in ("span", "a", "label", "small") and _is_marked(tag[3])):
+            if name not in _MARKED_INLINE:
                 continue
-        if name not in _INLINE:
+        else:
             close_block()
-        if tag[1]:
+        if tag[1] and name in _INLINE:
+            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
+            if depth is not None:  # what was opened inside stays open, without the ended element's drop
+                own = open_[depth][2] - (open_[depth - 1][2] if depth else 0)
+                open_[depth:] = [(inner, main, drops - own) for inner, main, drops in open_[depth + 1:]]
+        elif tag[1]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if depth is not None:
                 del open_[depth:]
@@ -87,9 +94,9 @@ def blocks(page: str) -> list[tuple[bool, str]]:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in _VOID and not tag[3].endswith("/"):
-            main, dropped = open_[-1][1:] if open_ else (False, False)
+            main, drops = open_[-1][1:] if open_ else (False, 0)
             header = name == "header" and main  # an article's own heading
-            open_.append((name, main or name in _MAIN, dropped or name in _DROPPED and not header or _is_marked(tag[3])))
+            open_.append((name, main or name in _MAIN, drops + (name in _DROPPED and not header or _is_marked(tag[3]))))
     close_block()
     return out
 

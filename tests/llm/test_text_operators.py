@@ -180,6 +180,14 @@ def test_main_text(spark):
     assert found == {0: own[0], 1: own[1], 2: own[2], 7: "", 8: "T & t\none two three"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<p>one <a class="share">x</a> two</p>', "one two"),
+    ('<p>one <span class="ad">x <span>y</span> z</span> two<p>three', "one two\nthree"),
+    ('<span class="ad"><div>x</span>one</div> two', "one\ntwo")])
+def test_text_after_marked_inline_elements_is_kept(page, text):
+    assert "\n".join(t for _, t in page_text.blocks(f"<article>{page}</article>")) == text
+
+
 def test_checksums_are_of_ids(docs_of):
     piece = curve_packing.with_checksums(curve_packing.pack(docs_of([(1, "a b")]))).first()
     assert piece.ids_crc32 == zlib.crc32(np.array([*_ids("a b"), 1][:piece.length], "<u4").tobytes()[:4 * piece.length]) or piece.start
