@@ -38,14 +38,28 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em",
 #: Inline elements that can hold an advert or a share link.
 _MARKED_INLINE = {"span", "a", "label", "small"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Parts of class names, ids and roles that mark what isn't the article.
+#: Words of class names, ids and roles that mark what isn't the article.
 _MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
           "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
           "sidebar", "social", "sponsored", "subscribe", "widget"}
+#: Words that may stand beside a mark in a longer name, as in "comment-list"; with any other, as in "no-sidebar", it marks nothing.
+_BESIDE = {"", "area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "div", "form", "google", "icons", "inner",
+           "item", "items", "link", "links", "list", "main", "media", "outer", "page", "panel", "post", "posts", "primary", "secondary",
+           "section", "signup", "site", "slot", "text", "top", "unit", "wrap", "wrapper"}
 
 
-def _is_marked(attributes: str) -> bool:
-    return any(part in _MARKS for m in _NAMES.finditer(attributes) for part in re.split(r"[^a-z]+", m[1].lower()))
+def _is_marked(element: str, attributes: str) -> bool:
+    """Whether a class name, id or role says that ``element`` isn't part of the article.
+
+    The page's body and main part never are; an article is only by a whole name, such as
+    a reader's comment.
+    """
+    if element in ("html", "body", "main"):
+        return False
+    names = (name for m in _NAMES.finditer(attributes) for name in m[1].strip("\"'").lower().split())
+    if element == "article":
+        return any(name in _MARKS for name in names)
+    return any(not _MARKS.isdisjoint(words) and words <= _MARKS | _BESIDE for words in (set(re.split(r"[^a-z]+", name)) for name in names))
 
 
 def blocks(page: str) -> list[tuple[bool, str]]:
@@ -96,7 +110,7 @@ def blocks(page: str) -> list[tuple[bool, str]]:
         elif name not in _VOID and not tag[3].endswith("/"):
             main, drops = open_[-1][1:] if open_ else (False, 0)
             header = name == "header" and main  # an article's own heading
-            open_.append((name, main or name in _MAIN, drops + (name in _DROPPED and not header or _is_marked(tag[3]))))
+            open_.append((name, main or name in _MAIN, drops + (name in _DROPPED and not header or _is_marked(name, tag[3]))))
     close_block()
     return out
 

@@ -188,6 +188,14 @@ def test_text_after_marked_inline_elements_is_kept(page, text):
     assert "\n".join(t for _, t in page_text.blocks(f"<article>{page}</article>")) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="no-sidebar menu"><article class="post social-policy">one</article>', "one"),
+    ('<main id="main-menu"><div class="has-sidebar">one</div></main>', "one"),
+    ('<article>one<article class="comment even">two</article><div class="comment-list">three</div><p id="ad-slot-3">four</p></article>', "one")])
+def test_layout_names_do_not_drop_the_article(page, text):
+    assert "\n".join(t for _, t in page_text.blocks(page)) == text
+
+
 def test_checksums_are_of_ids(docs_of):
     piece = curve_packing.with_checksums(curve_packing.pack(docs_of([(1, "a b")]))).first()
     assert piece.ids_crc32 == zlib.crc32(np.array([*_ids("a b"), 1][:piece.length], "<u4").tobytes()[:4 * piece.length]) or piece.start
