@@ -1,10 +1,10 @@
 """Judge URLs by fixed rules, and the rest by templates of their host's paths.
 
-Each host's paths form a tree of segments.  A segment with a digit is a wildcard at
-once; any other stays apart from its siblings only if URLs that the rules block are
-clearly more or less common below it, else it is merged into the wildcard.  A template
-is rejected if the smoothed share of blocked URLs among those that rules have judged
-is high.
+A host's paths of one shape (how many segments, and which hold a digit) form a tree.
+Segments with a digit are one wildcard.  Others are merged into a wildcard only if both
+they and their siblings hold URLs that rules have judged, and blocked ones are about as
+common in them.  A template is rejected if the smoothed share of blocked URLs among its
+judged ones is high.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from cohortlens.sources.tables import table_path
 
 #: Host and path prefix of each rule, with its verdict; a host's rule holds for its subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Segments that a template has; what follows is one wildcard.
+#: Segments that a template has.
 DEPTH = 3
 #: Standard errors by which a branch differs from its siblings to stay apart.
 APART = 3.0
-#: Judged URLs that count as half blocked beside a template's own, and the share from which it is rejected.
+#: Judged URLs or branches that count as half blocked beside the real ones, and the share from which a template is rejected.
 SMOOTHING, PURITY = 10.0, 0.8
 
 
@@ -45,26 +45,34 @@ def first_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _templates(urls: DataFrame) -> DataFrame:
-    """For each host and segments s1..., whether their template is ``rejected``."""
-    names = [f"s{i}" for i in range(1, DEPTH + 1)]
-    nodes = materialize(urls.groupBy("host", *names).agg(F.count("verdict").alias("n"), F.count(F.when(F.col("verdict") == "block", 1)).alias("b")) \
-        .select("*", *[F.col(s).alias(f"t{s}") for s in names]), "url_paths")
-    for i, name in enumerate(names):
-        above = ["host", *[f"t{s}" for s in names[:i]]]
-        branch = nodes.groupBy(*above, name).agg(F.sum("n").alias("bn"), F.sum("b").alias("bb"))
-        parent = branch.groupBy(*above).agg(F.sum("bn").alias("pn"), F.sum("bb").alias("pb"))
+def _smoothed(blocked: Column, judged: Column) -> Column:
+    return (blocked + SMOOTHING / 2) / (judged + SMOOTHING)
+
+
+def _rejected_paths(urls: DataFrame) -> DataFrame:
+    """The ``host`` and ``masked`` path of URLs without a verdict that their templates reject."""
+    node = ["host", "shape", "template"]
+    level = urls.groupBy("host", "masked").agg(F.count("verdict").alias("n"), F.count(F.when(F.col("verdict") == "block", 1)).alias("b"), F.count("*").alias("urls")) \
+        .select("*", F.regexp_replace("masked", "[^/#]+", "w").alias("shape"), F.lit("").alias("template"))
+    rejected, depth = [], 0
+    while not rejected or not level.isEmpty():
+        level = level.withColumn("segment", F.coalesce(F.get(F.split("masked", "/"), F.lit(depth)), F.lit("")))
+        branch = level.groupBy(*node, "segment").agg(F.sum("n").alias("bn"), F.sum("b").alias("bb"), F.sum("urls").alias("burls"))
+        parent = branch.groupBy(*node).agg(F.sum("bn").alias("pn"), F.sum("bb").alias("pb"), F.sum("burls").alias("purls")) \
+            .where("pn > 0 and pn < purls")  # else there is nothing to learn from, or nothing to judge
         share = F.col("pb") / F.col("pn")
-        rest = (F.col("pb") - F.col("bb")) / (F.col("pn") - F.col("bn"))
-        noise = F.sqrt(share * (1 - share) * (1 / F.col("bn") + 1 / (F.col("pn") - F.col("bn"))))
-        differs = F.when((F.col("bn") > 0) & (F.col("pn") > F.col("bn")), F.abs(F.col("bb") / F.col("bn") - rest) > APART * noise)
-        # Branches without a judged URL say nothing about blocked ones and keep to themselves.
-        merged = F.when((F.col("bn") == 0) | F.coalesce(differs, F.lit(False)), F.col(name)).otherwise(F.lit("*"))
-        nodes = materialize(nodes.drop(f"t{name}").join(
-            branch.join(parent, above).select(*above, name, merged.alias(f"t{name}")), [*above, name]), "url_paths")
-    template = ["host", *[f"t{s}" for s in names]]
-    purity = (F.sum("b") + SMOOTHING / 2) / (F.sum("n") + SMOOTHING)
-    return nodes.join(nodes.groupBy(*template).agg((purity >= PURITY).alias("rejected")), template).select("host", *names, "rejected")
+        others = F.col("pn") - F.col("bn")
+        noise = F.sqrt(share * (1 - share) * (1 / F.col("bn") + 1 / others))
+        alike = F.when((F.col("bn") > 0) & (others > 0), F.abs(F.col("bb") / F.col("bn") - (F.col("pb") - F.col("bb")) / others) <= APART * noise)
+        judged = branch.join(parent, node).select(
+            *node, "segment", F.coalesce(alike, F.lit(False)).alias("alike"), (F.col("bn") < F.col("burls")).alias("open"),
+            F.when(F.col("segment") == "", _smoothed(F.col("pb"), F.col("pn"))).alias("share"))
+        level = materialize(level.join(judged, [*node, "segment"]), "url_paths")
+        rejected.append(level.where(F.col("share") >= PURITY).select("host", "masked"))
+        level = level.where("share is null and (alike or open)").select(
+            "host", "masked", "n", "b", "urls", "shape", F.concat("template", F.lit("/"), F.when(F.col("alike"), "?").otherwise(F.col("segment"))).alias("template"))
+        depth += 1
+    return reduce(DataFrame.union, rejected)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -74,14 +82,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     the template of empty hosts is rejected.  Columns of these names are replaced.
     """
     host, path = host_and_path(F.col("url"))
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    segment = lambda i: F.coalesce(F.get(parts, F.lit(i)), F.lit(""))
+    # No path holds a "#" of its own.
+    masked = F.array_join(F.transform(F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "#").otherwise(s)), "/")
     urls = pages.withColumns({"host": host, "path": path}).withColumn("rule", first_rule(rules)) \
         .withColumn("verdict", reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), "")))
-    urls = urls.withColumns({f"s{i + 1}": F.when(segment(i).rlike("[0-9]"), "*").otherwise(segment(i)) for i in range(DEPTH)})
-    keys = ["host", *[f"s{i + 1}" for i in range(DEPTH)]]
-    rejected = _templates(urls).where("rejected")
-    return urls.join(rejected, keys, "left").withColumn(
+    urls = urls.withColumn("masked", masked)
+    rejected = materialize(_rejected_paths(urls), "url_templates").withColumn("rejected", F.lit(True))
+    return urls.join(rejected, ["host", "masked"], "left").withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("rejected"), "block").otherwise("allow"))) \
         .select(*[c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")], "host", "path", "rule", "verdict")
 

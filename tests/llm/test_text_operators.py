@@ -172,6 +172,16 @@ def test_url_rules_and_templates(spark):
     assert found["http://h.com/good/1"].verdict == "allow"
 
 
+def _verdicts(spark, urls, rules):
+    return {r.url: r.verdict for r in url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+
+
+def test_one_blocked_section_does_not_block_others(spark):
+    urls = [f"http://a.example.com/de/{i}" for i in range(40)] + ["http://a.example.com/2024/05", "http://a.example.com/en/7"]
+    found = _verdicts(spark, urls, url_templates.RULES)
+    assert found.pop(urls[-1]) == found.pop(urls[-2]) == "allow" and set(found.values()) == {"block"}
+
+
 def test_main_text(spark):
     menu, own = " ".join(f"menu{i}" for i in range(15)), [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(3)]
     pages = [(i, "http://h.com/", f"<div>{menu}</div><p>{t}") for i, t in enumerate(own)]
