@@ -4,7 +4,9 @@ A host's paths of one shape (how many segments, and which hold a digit) form a t
 Segments with a digit are one wildcard.  Others are merged into a wildcard only if both
 they and their siblings hold URLs that rules have judged, and blocked ones are about as
 common in them.  A template is rejected if the smoothed share of blocked URLs among its
-judged ones is high.
+judged ones is high.  A branch that no rule has judged takes the smoothed share of its
+siblings, in which each judged branch counts once, however many URLs it has: one blocked
+section says little about the next.
 """
 
 from __future__ import annotations
@@ -58,7 +60,9 @@ def _rejected_paths(urls: DataFrame) -> DataFrame:
     while not rejected or not level.isEmpty():
         level = level.withColumn("segment", F.coalesce(F.get(F.split("masked", "/"), F.lit(depth)), F.lit("")))
         branch = level.groupBy(*node, "segment").agg(F.sum("n").alias("bn"), F.sum("b").alias("bb"), F.sum("urls").alias("burls"))
-        parent = branch.groupBy(*node).agg(F.sum("bn").alias("pn"), F.sum("bb").alias("pb"), F.sum("burls").alias("purls")) \
+        parent = branch.groupBy(*node).agg(F.sum("bn").alias("pn"), F.sum("bb").alias("pb"), F.sum("burls").alias("purls"),
+                                           F.count(F.when(F.col("bn") > 0, 1)).alias("branches"),
+                                           F.sum(F.when(F.col("bn") > 0, F.col("bb") / F.col("bn")).otherwise(0.0)).alias("blocked_branches")) \
             .where("pn > 0 and pn < purls")  # else there is nothing to learn from, or nothing to judge
         share = F.col("pb") / F.col("pn")
         others = F.col("pn") - F.col("bn")
@@ -66,7 +70,8 @@ def _rejected_paths(urls: DataFrame) -> DataFrame:
         alike = F.when((F.col("bn") > 0) & (others > 0), F.abs(F.col("bb") / F.col("bn") - (F.col("pb") - F.col("bb")) / others) <= APART * noise)
         judged = branch.join(parent, node).select(
             *node, "segment", F.coalesce(alike, F.lit(False)).alias("alike"), (F.col("bn") < F.col("burls")).alias("open"),
-            F.when(F.col("segment") == "", _smoothed(F.col("pb"), F.col("pn"))).alias("share"))
+            F.when(F.col("segment") == "", _smoothed(F.col("pb"), F.col("pn")))
+            .when(F.col("bn") == 0, _smoothed(F.col("blocked_branches"), F.col("branches"))).alias("share"))
         level = materialize(level.join(judged, [*node, "segment"]), "url_paths")
         rejected.append(level.where(F.col("share") >= PURITY).select("host", "masked"))
         level = level.where("share is null and (alike or open)").select(

@@ -176,6 +176,13 @@ def _verdicts(spark, urls, rules):
     return {r.url: r.verdict for r in url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
 
 
+def test_unjudged_url_branches_follow_many_judged_siblings(spark):
+    names = [a + b for a in "abcde" for b in "vwxyz"]
+    urls = [f"http://h.com/user/{n}/{i}" for n in names for i in range(2)] + ["http://h.com/user/new/1", "http://h.com/user/new", "http://h.com/help/new/1"]
+    found = _verdicts(spark, urls, {f"h.com/user/{n}/": "block" for n in names})
+    assert [found[u] for u in urls[-3:]] == ["block", "allow", "allow"]
+
+
 def test_one_blocked_section_does_not_block_others(spark):
     urls = [f"http://a.example.com/de/{i}" for i in range(40)] + ["http://a.example.com/2024/05", "http://a.example.com/en/7"]
     found = _verdicts(spark, urls, url_templates.RULES)
