@@ -21,8 +21,6 @@ from cohortlens.sources.tables import table_path
 
 #: Host and path prefix of each rule, with its verdict; a host's rule holds for its subdomains.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Segments that a template has.
-DEPTH = 3
 #: Standard errors by which a branch differs from its siblings to stay apart.
 APART = 3.0
 #: Judged URLs or branches that count as half blocked beside the real ones, and the share from which a template is rejected.
@@ -88,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     # No path holds a "#" of its own.
-    masked = F.array_join(F.transform(F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH), lambda s: F.when(s.rlike("[0-9]"), "#").otherwise(s)), "/")
+    masked = F.array_join(F.transform(F.filter(F.split("path", "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), "#").otherwise(s)), "/")
     urls = pages.withColumns({"host": host, "path": path}).withColumn("rule", first_rule(rules)) \
         .withColumn("verdict", reduce(lambda c, r: c.when(F.col("rule") == r, rules[r]), rules, F.when(F.lit(False), "")))
     urls = urls.withColumn("masked", masked)

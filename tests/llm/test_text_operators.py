@@ -189,6 +189,12 @@ def test_one_blocked_section_does_not_block_others(spark):
     assert found.pop(urls[-1]) == found.pop(urls[-2]) == "allow" and set(found.values()) == {"block"}
 
 
+def test_url_templates_tell_deep_sections_apart(spark):
+    urls = [f"http://h.com/a/b/c/d/{s}/{i}" for s in ("bad", "good") for i in range(100)]
+    found = _verdicts(spark, urls, {f"h.com/a/b/c/d/{s}/{i}": v for s, v in (("bad", "block"), ("good", "allow")) for i in range(1, 5)})
+    assert {found[u] for u in urls[:100]} == {"block"} and {found[u] for u in urls[100:]} == {"allow"}
+
+
 def test_main_text(spark):
     menu, own = " ".join(f"menu{i}" for i in range(15)), [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(3)]
     pages = [(i, "http://h.com/", f"<div>{menu}</div><p>{t}") for i, t in enumerate(own)]
