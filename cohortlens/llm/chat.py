@@ -1,8 +1,8 @@
 """Chat turns as training text: every assistant turn is an example with all turns before it as context.
 
-A conversation is written once; an example holds how many of its characters are
-context and which are the reply, so long conversations don't grow with the square of
-their turns.  ``example_texts`` writes the examples out.
+A conversation is formatted once, with how many of its characters are each example's
+context and which are the reply.  ``written_examples`` stores every example with its whole
+context, which grows with the square of a conversation's turns.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import materialize
+from cohortlens.session import materialize, new_output_dir
 
 START, END, LINE = "<|im_start|>", "<|im_end|>\n", "<|nl|>"
 
@@ -57,6 +57,17 @@ def example_texts(formatted: DataFrame) -> DataFrame:
         F.expr("substring(formatted, e.context_chars + 1, e.reply_chars)").alias("reply"))
 
 
+def written_examples(formatted: DataFrame) -> DataFrame:
+    """``example_texts``, stored and read back.
+
+    A context begins with the one before it; unlike the default codec, zstd looks back far
+    enough to store such repeats once.
+    """
+    folder = new_output_dir(formatted.sparkSession, "chat_examples")
+    example_texts(formatted).write.mode("errorifexists").option("compression", "zstd").parquet(folder)
+    return formatted.sparkSession.read.parquet(folder)
+
+
 def parsed_turns(formatted: Column) -> Column:
     """The turns' roles and texts from a formatted conversation, unescaped."""
     parts = F.slice(F.split(formatted, r"<\|im_start\|>"), 2, 1_000_000_000)
@@ -71,17 +82,22 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def conversation_digest(turns: DataFrame) -> DataFrame:
-    """Format ``turns``, store the result, and hash what can be read back from it.
+    """Format ``turns``, store conversations and examples, and hash what can be read back from them.
 
-    For each conversation: its turns, the SHA-256 of their roles and texts, and length and
-    SHA-256 of all that its examples train on.
+    For each conversation: its turns, the SHA-256 of their roles and texts, length and
+    SHA-256 of all that its examples train on, and the characters of all its examples,
+    contexts included.
     """
-    stored = materialize(format_conversations(turns), "chat_examples")
-    read = stored.select(
-        "conv_id", "formatted", "examples", parsed_turns(F.col("formatted")).alias("turns")).select(
-        "conv_id", "turns", F.length("formatted").alias("size"),
-        F.array_join(F.transform("examples", lambda e: unescaped(F.substring("formatted", e["context_chars"] + 1, e["reply_chars"]))), "").alias("loss"))
+    stored = materialize(format_conversations(turns), "chat_conversations")
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
-                       F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
-                       F.col("size").cast("bigint").alias("formatted_chars"))
+    read = stored.select("conv_id", parsed_turns(F.col("formatted")).alias("turns")).select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"))
+    examples = written_examples(stored).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("example", "reply"))).alias("replies"),
+        F.sum(F.length("context") + F.length("reply")).alias("formatted_chars")) \
+        .withColumnRenamed("conv_id", "example_conv_id")
+    loss = F.coalesce(F.array_join(F.transform("replies", lambda e: unescaped(e["reply"])), ""), F.lit(""))
+    # A conversation without a reply has no example.
+    return read.join(examples, F.col("conv_id").eqNullSafe(F.col("example_conv_id")), "left").withColumn("loss", loss).select(
+        "conv_id", "n_turns", "turns_sha256", F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        F.coalesce("formatted_chars", F.lit(0)).cast("bigint").alias("formatted_chars"))

@@ -148,6 +148,15 @@ def test_chat_round_trip(spark):
     assert [e.reply for e in examples] == [control, "end"] and examples[1].context.startswith(examples[0].context)
 
 
+def test_chat_digest_counts_every_example_with_its_context(spark):
+    turns = [(1, i, "assistant" if i % 2 else "user", "x" * i) for i in range(6)] + [(None, 0, "assistant", "hi"), (2, 0, "user", "alone")]  # made-up turns
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in chat.conversation_digest(table).collect()}
+    texts = {i: [len(e.context) + len(e.reply) for e in chat.example_texts(chat.format_conversations(table)).collect() if e.conv_id == i] for i in found}
+    assert len(texts[1]) == 3 and {i: r.formatted_chars for i, r in found.items()} == {i: sum(x) for i, x in texts.items()}
+    assert {i: (r.n_turns, r.loss_chars) for i, r in found.items()} == {1: (6, 9), None: (1, 2), 2: (1, 0)}
+
+
 def test_resharding_moves_the_least(docs_of, odd_rows):
     assert resharding.cheapest_flow([6, 2], [4, 4], lambda i, j: int(i != j)) == {(0, 0): 4, (0, 1): 2, (1, 1): 2}
     docs = docs_of([*odd_rows, *((100 + i, "t" * (i % 50)) for i in range(400))]).where("doc_id <> 6").withColumn("old", (chat.F.col("doc_id") % 2).cast("int"))
