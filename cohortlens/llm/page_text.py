@@ -1,11 +1,10 @@
 """The main text of web pages, from their markup and from what a host's pages repeat.
 
 Markup names most parts of a page: an article is kept, menus, footers, adverts and the
-like are dropped.  What it leaves open is judged by a suffix array of each host's token
-streams: places in them are sorted by the tokens that follow, so that long passages
-repeated on different pages become neighbours.  Tokens that such a passage covers are
-boilerplate; runs that a page has alone are kept.  The array is cut at ``RUN`` tokens,
-which is all that a passage's length is tested for, and so can be sorted in parts.
+like are dropped.  What it leaves open is judged by hashed windows of ``RUN`` tokens, one
+from each place in a page: a window found on several pages of a host is boilerplate, and
+so is every token it covers.  Runs that a page has alone are kept.  Any repeated passage
+of at least ``RUN`` tokens consists of such windows, so nothing has to be sorted.
 """
 
 from __future__ import annotations
