@@ -42,6 +42,9 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Tables of codes, numbers and days only: no field of theirs holds a line break.
+TABLES_WITHOUT_TEXT = {"courses", "assessments", "vle", "student_registration", "student_assessment", "student_vle"}
+
 # A file whose fields may hold line breaks is read by one task, so files stay moderate.
 ROWS_PER_FILE = 200_000
 
@@ -77,16 +80,17 @@ def value_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
 
 
 def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
-             tokens: list[str] = MISSING_TOKENS) -> DataFrame:
+             tokens: list[str] = MISSING_TOKENS, line_breaks: bool = True) -> DataFrame:
     """Read header CSV files and bind ``types`` to columns by header name.
 
     All fields are read as text first (so nothing is inferred or bound by position),
     missing-value tokens become NULL, then declared non-text columns are converted.
-    Undeclared columns follow the declared ones, typed by their values.
+    Undeclared columns follow the declared ones, typed by their values.  Without
+    ``line_breaks`` inside fields, a large file is split over several tasks.
     """
     raw = (spark.read.options(**_CSV_OPTIONS)
            .option("inferSchema", "false")
-           .option("multiLine", "true")
+           .option("multiLine", line_breaks)
            .option("nullValue", None)
            .option("emptyValue", "")
            .option("mode", "PERMISSIVE")
@@ -113,5 +117,5 @@ def import_course_tables(spark: SparkSession, csv_folder: str, folder: str) -> N
     """
     for name, file in COURSE_FILES.items():
         texts = [(col, kind) for col, kind in TABLE_TYPES[name] if kind == "string"]
-        table = read_csv(spark, f"{csv_folder.rstrip('/')}/{file}", texts)
+        table = read_csv(spark, f"{csv_folder.rstrip('/')}/{file}", texts, line_breaks=name not in TABLES_WITHOUT_TEXT)
         bind_declared_types(table, TABLE_TYPES[name]).write.mode("errorifexists").parquet(table_path(folder, name))

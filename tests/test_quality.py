@@ -10,8 +10,8 @@ from pyspark.sql import Row
 from cohortlens.plans import quality as jobs
 from cohortlens.plans import quality_sql as sql
 from cohortlens.session import new_output_dir
-from cohortlens.sources.csv import read_csv, write_csv
-from cohortlens.sources.tables import TABLE_TYPES, catalog_report
+from cohortlens.sources.csv import COURSE_FILES, import_course_tables, read_csv, write_csv
+from cohortlens.sources.tables import TABLE_TYPES, catalog_report, read_table, table_path
 from conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -64,6 +64,21 @@ def test_student_info_csv_round_trip_is_exact(spark, odd_dir):
     assert jobs.csv_round_trip_mismatches(info, back).count() == 0
 
 
+def test_one_large_click_file_is_imported_by_several_tasks(spark, small_dir):
+    csv_folder, folder = new_output_dir(spark, "course_csv"), new_output_dir(spark, "course_tables")
+    for name, file in COURSE_FILES.items():
+        write_csv(read_table(spark, small_dir, name).coalesce(1), f"{csv_folder}/{file}")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        import_course_tables(spark, csv_folder, folder)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    clicks, given = spark.read.parquet(table_path(folder, "student_vle")), read_table(spark, small_dir, "student_vle")
+    assert len(clicks.inputFiles()) > 1
+    assert clicks.count() == given.count() and clicks.exceptAll(given.select(clicks.columns)).isEmpty()
+
+
 def test_loaded_tables_stay_available_as_views(spark, small_dir):
     catalog_report(spark, small_dir, ["courses", "assessments"])
     assert spark.sql("SELECT count(*) AS n FROM courses").first().n > 0
