@@ -6,7 +6,7 @@ import pytest
 
 from cohortlens.plans import approximate as jobs
 from cohortlens.plans.feature_sql import ENROLMENT_FEATURES_SQL
-from conftest import duck_for
+from comparing import duck_for
 
 
 def _rank_ok(values: list[float], q: float, edge: float, tol: float = 0.01) -> bool:

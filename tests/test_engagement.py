@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import engagement as jobs
 from cohortlens.plans import engagement_sql as sql
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 
 @pytest.mark.parametrize("job,expected_sql", [(jobs.early_activity_by_type, sql.EARLY_ACTIVITY_BY_TYPE_SQL),

@@ -6,7 +6,7 @@ import pytest
 
 from cohortlens.plans import feature_sql as sql
 from cohortlens.plans import features as jobs
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 CASES = [
     (jobs.course_cutoffs, sql.COURSE_CUTOFFS_SQL),

@@ -142,7 +142,7 @@ def test_long_design_matrix_positions(spark, small_dir):
 
 def test_design_matrix_and_split_match_sql(spark, odd_dir):
     from cohortlens.plans import model_sql
-    from conftest import assert_same_rows, duck_for
+    from comparing import assert_same_rows, duck_for
     con = duck_for(odd_dir)
     assert_same_rows(jobs.one_hot_design_matrix(spark, odd_dir), con, model_sql.ONE_HOT_DESIGN_MATRIX_SQL)
     assert_same_rows(jobs.stratified_split(spark, odd_dir), con, model_sql.STRATIFIED_SPLIT_SQL)
@@ -197,7 +197,8 @@ def test_saved_forest_scores_alike(spark, small_dir):
 
 
 def test_changed_input_gives_a_new_model(spark, small_dir, tmp_path):
-    folder = shutil.copytree(small_dir, tmp_path / "tables")
+    folder = shutil.copytree(small_dir, tmp_path / "tables", copy_function=shutil.copyfile)
+    folder.chmod(0o755)  # the source may be read-only
     few = jobs.ForestSettings(num_trees=2, max_depth=3, fit_rows=20)
     first = jobs.fit_risk_model(spark, str(folder), settings=few)
     assert jobs.fit_risk_model(spark, str(folder), settings=few) is first

@@ -12,7 +12,7 @@ from cohortlens.plans import quality_sql as sql
 from cohortlens.session import new_output_dir
 from cohortlens.sources.csv import COURSE_FILES, import_course_tables, read_csv, write_csv
 from cohortlens.sources.tables import TABLE_TYPES, catalog_report, read_table, table_path
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 CASES = [
     (jobs.load_catalog, sql.LOAD_CATALOG_SQL),

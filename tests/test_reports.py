@@ -14,7 +14,7 @@ from cohortlens.operators import stats
 from cohortlens.operators.ranking import exact_quantiles
 from cohortlens.plans import report_sql as sql
 from cohortlens.plans import reports as jobs
-from conftest import assert_same_rows, duck_for
+from comparing import assert_same_rows, duck_for
 
 CASES = [
     (jobs.outcome_by_early_failure, sql.OUTCOME_BY_EARLY_FAILURE_SQL),

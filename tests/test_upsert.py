@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import features as fops
 from cohortlens.plans.features import feature_inputs
 from cohortlens.plans.upsert import FeatureStore, build_store, merge_batch
-from conftest import rows_of_spark
+from comparing import rows_of_spark
 
 
 def test_merge_equals_full_build_and_is_idempotent(spark, odd_dir, tmp_path):
