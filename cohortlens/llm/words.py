@@ -7,6 +7,7 @@ equal codes; two different words agree with a chance of about 2**-62.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 
 class Words(NamedTuple):
@@ -33,8 +36,16 @@ class Words(NamedTuple):
         stops = np.minimum(self.starts + size, self.ends)
         return mixed((self.sums[stops] - self.sums[self.starts]) * _power(1, len(self.data) + 1)[self.starts])
 
+    def texts(self, places: np.ndarray) -> pa.Array:
+        """The words at ``places`` as strings, with A-Z as a-z."""
+        sizes = self.ends[places] - self.starts[places]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.starts[places] - ends + sizes, sizes) + np.arange(sizes.sum())
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        return pa.Array.from_buffers(pa.string(), len(places), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[self.data[at]])])
 
-def _byte_values(separators: set[int]) -> np.ndarray:
+
+def byte_values(separators: set[int]) -> np.ndarray:
     """A random odd value for each byte, the same for A-Z as for a-z; 0 for separators."""
     values = np.random.default_rng(7).integers(1 << 62, (1 << 64) - 1, 256, np.uint64) | np.uint64(1)
     values[65:91] = values[97:123]
@@ -44,9 +55,9 @@ def _byte_values(separators: set[int]) -> np.ndarray:
 
 SPACES = {0x20, *range(0x09, 0x0E)}
 #: Words are runs of anything but white space, with A-Z as a-z.
-SPACED = _byte_values(SPACES)
+SPACED = byte_values(SPACES)
 #: Words are runs of letters, digits and all bytes from 0x80, with A-Z as a-z.
-PLAIN = _byte_values({b for b in range(128) if not chr(b).isalnum()})
+PLAIN = byte_values({b for b in range(128) if not chr(b).isalnum()})
 
 
 def _power(which: int, n: int) -> np.ndarray:
@@ -64,15 +75,26 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(29))
 
 
-def split_words(texts: pa.Array, values: np.ndarray = SPACED) -> Words:
-    """The words of each text; null has none."""
+def latin_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to A-Z, a-z or U+00C0 to U+00FF."""
+    inside = (_LOWER[data] >= 97) & (_LOWER[data] <= 122)
+    lead = np.flatnonzero(data == 0xC3)
+    inside[lead] = inside[lead + 1] = True
+    return inside
+
+
+def split_words(texts: pa.Array, values: np.ndarray = SPACED, letters: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """The words of each text; null has none.
+
+    Words are runs of bytes that have a value, or of those that ``letters`` finds among all bytes.
+    """
     texts = texts.cast(pa.large_string())
     _, ends, chars = texts.buffers()
     offsets = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(chars or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     of_bytes = values[data]
-    inside = of_bytes != 0
+    inside = of_bytes != 0 if letters is None else letters(data)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
