@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrow_tasks import documents, text_slices
-from cohortlens.llm.tokens import encoder, read_vocabulary
+from cohortlens.llm.tokens import as_binary, encoder, read_vocabulary
 from cohortlens.session import materialize
 from cohortlens.sources.tables import table_path
 
@@ -65,7 +65,6 @@ def cuts(total: int, length: int) -> list[int]:
 def _encoded(docs: DataFrame, vocabulary: str | None, end: int) -> DataFrame:
     """``doc_id``, ``ids`` (little-endian, unsigned, 32 bits), their number ``n``, a unique ``row`` and the place ``v0``..."""
     content = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    last = np.array([end], "<u4").tobytes()
     names = [f"v{i}" for i in range(DIMENSIONS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,13 +73,14 @@ def _encoded(docs: DataFrame, vocabulary: str | None, end: int) -> DataFrame:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in text_slices(batch):
-                ids = [x + last for x in encode(part["text"].to_pylist())]
-                hashed = np.stack([np.sqrt(np.bincount(slot[np.frombuffer(x, "<u4") & 0xFFFF], minlength=_HASHED)) for x in ids])
+                ids, sizes = encode(part["text"], end)
+                at = np.repeat(np.arange(len(sizes)) * _HASHED, sizes) + slot[ids & 0xFFFF]
+                hashed = np.sqrt(np.bincount(at, minlength=len(sizes) * _HASHED).reshape(len(sizes), _HASHED))
                 points = hashed / np.linalg.norm(hashed, axis=1, keepdims=True) @ axes
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(np.arange(row, row + len(ids))), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                     pa.array(ids, pa.binary()), *map(pa.array, points.T)], names=["doc_id", "row", "n", "ids", *names])
-                row += len(ids)
+                    [part["doc_id"], pa.array(np.arange(row, row + len(sizes))), pa.array(sizes), as_binary(ids, sizes), *map(pa.array, points.T)],
+                    names=["doc_id", "row", "n", "ids", *names])
+                row += len(sizes)
 
     schema = "doc_id long, row long, n long, ids binary, " + ", ".join(f"{v} double" for v in names)
     return materialize(documents(docs).mapInArrow(run, schema), "packing_ids")

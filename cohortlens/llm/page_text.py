@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,9 @@ from cohortlens.sources.tables import table_path
 #: Tokens that a repeated passage has at least.
 RUN = 12
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+#: The rest of a tag.  Quotes count only after "=", and nothing is read twice.
+_REST = re.compile(r"""((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SPACE = re.compile(r"\s+")
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
@@ -37,6 +40,12 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em",
 #: Inline elements that can hold an advert or a share link.
 _MARKED_INLINE = {"span", "a", "label", "small"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_BLOCKS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5",
+           "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+#: Open elements that a new one ends, and those it can't reach beyond.
+_ENDED = {name: ({"p"}, {"table", "td", "th", "caption", "button", "object"}) for name in _BLOCKS} | {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
+    "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"})}
 #: Words of class names, ids and roles that mark what isn't the article.
 _MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
           "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share",
@@ -61,14 +70,41 @@ def _is_marked(element: str, attributes: str) -> bool:
     return any(not _MARKS.isdisjoint(words) and words <= _MARKS | _BESIDE for words in (set(re.split(r"[^a-z]+", name)) for name in names))
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start and end of each tag and comment, and a tag's slash, name in lower case and attributes, from one pass over the page."""
+    at, last = page.find("<"), page.rfind(">")
+    while 0 <= at < last:
+        name = _NAME.match(page, at)
+        if name:
+            rest = _REST.match(page, name.end())
+            end = rest.end() if rest else page.index(">", at) + 1  # a quote without an end
+            yield at, end, name[1], name[2].lower(), rest[1] if rest else page[name.end():end - 1]
+        elif page.startswith(("<!", "<?"), at):
+            mark = "-->" if page.startswith("<!--", at) else ">"
+            end = page.find(mark, at)
+            end = end + len(mark) if end >= 0 else len(page)
+            yield at, end, "", "", ""
+        else:
+            end = at + 1
+        if name and not name[1] and name[2].lower() in _RAW:
+            close = re.compile(rf"</{re.escape(name[2])}\b[^>]*+>", re.I).search(page, end)
+            begin, end = end, close.end() if close else len(page)
+            yield begin, end, "", "", ""
+        at = page.find("<", end)
+    if page.startswith("<!--", at) and at >= 0:
+        yield at, len(page), "", "", ""
+
+
 def blocks(page: str) -> list[tuple[bool, str]]:
     """The page's blocks of text in order, without dropped parts, and whether each lies in an article.
 
-    White space inside a block is one space.  Unclosed elements end with the one around them.
+    White space inside a block is one space.  An element without an end tag ends with the one
+    around it, or where HTML lets the next one end it, as a paragraph ends the last.
     """
     out: list[tuple[bool, str]] = []
     parts: list[str] = []
     open_: list[tuple[str, bool, int]] = []  # element, in an article, dropped elements from here up
+    count: Counter[str] = Counter()  # of the open elements by name
     at = 0
 
     def close_block() -> None:
@@ -78,13 +114,24 @@ def blocks(page: str) -> list[tuple[bool, str]]:
                 out.append((bool(open_) and open_[-1][1], text))
             parts.clear()
 
-    while at < len(page):
-        tag = _TAG.search(page, at)
+    def close(depth: int) -> None:
+        count.subtract(name for name, _, _ in open_[depth:])
+        del open_[depth:]
+
+    def last(names: set[str], beyond: set[str]) -> int | None:
+        """The depth of the innermost open element of ``names`` that none of ``beyond`` encloses."""
+        if any(count[x] for x in names):
+            for i in range(len(open_) - 1, -1, -1):
+                if open_[i][0] in names:
+                    return i
+                if open_[i][0] in beyond:
+                    return None
+        return None
+
+    for start, end, slash, name, attributes in _tags(page):
         if not (open_ and open_[-1][2]):
-            parts.append(page[at:tag.start() if tag else len(page)])
-        if not tag:
-            break
-        at, name = tag.end(), (tag[2] or "").lower()
+            parts.append(page[at:start])
+        at = end
         if not name:
             continue
         if name in _INLINE:
@@ -92,24 +139,29 @@ def blocks(page: str) -> list[tuple[bool, str]]:
                 parts.append(" ")
             if name not in _MARKED_INLINE:
                 continue
-        else:
+        elif name not in _RAW:  # a script doesn't divide the text around it
             close_block()
-        if tag[1] and name in _INLINE:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:  # what was opened inside stays open, without the ended element's drop
+        if slash:
+            depth = last({name}, set())
+            if depth is None:
+                continue
+            if name in _INLINE:  # what was opened inside stays open, without the ended element's drop
                 own = open_[depth][2] - (open_[depth - 1][2] if depth else 0)
                 open_[depth:] = [(inner, main, drops - own) for inner, main, drops in open_[depth + 1:]]
-        elif tag[1]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
+                count[name] -= 1
+            else:
+                close(depth)
+        else:
+            depth = last(*_ENDED[name]) if name in _ENDED else None
             if depth is not None:
-                del open_[depth:]
-        elif name in _RAW:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name not in _VOID and not tag[3].endswith("/"):
-            main, drops = open_[-1][1:] if open_ else (False, 0)
-            header = name == "header" and main  # an article's own heading
-            open_.append((name, main or name in _MAIN, drops + (name in _DROPPED and not header or _is_marked(name, tag[3]))))
+                close(depth)
+            if name not in _VOID and name not in _RAW and not attributes.endswith("/"):
+                main, drops = open_[-1][1:] if open_ else (False, 0)
+                header = name == "header" and main  # an article's own heading
+                open_.append((name, main or name in _MAIN, drops + (name in _DROPPED and not header or _is_marked(name, attributes))))
+                count[name] += 1
+    if not (open_ and open_[-1][2]):
+        parts.append(page[at:])
     close_block()
     return out
 
@@ -137,7 +189,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     without the tokens that pages of its host repeat.  A null or empty page gives an empty text.
     A column named text is replaced.
     """
-    kept = [c for c in pages.columns if c.lower() != "text"]
+    names = [f"_column{i}" for i in range(len(pages.columns))]
+    plain = pages.toDF(*names)
+    place = {c.lower(): n for c, n in zip(pages.columns, names)}
 
     @F.pandas_udf("struct<text: string, open: string>")
     def parsed(column):
@@ -148,23 +202,22 @@ def main_text(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"text": article, "open": [None if a else "\n".join(t for _, t in f) for a, f in zip(article, found)]})
 
     # Stored, since the ids of rows must be the same each time they are read.
-    stored = materialize(pages.select(*kept, parsed("html").alias("_parsed"), F.monotonically_increasing_id().alias("_row"))
-                         .drop("html"), "page_blocks")
-    undecided = stored.where("_parsed.open != ''")
-    if undecided.isEmpty():
-        return stored.withColumn("text", F.col("_parsed.text")).drop("_parsed", "_row")
-    host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
-    covered = _open_passages(undecided.select(host.alias("host"), F.col("_row").alias("row"), F.col("_parsed.open").alias("text")))
-
-    @F.pandas_udf("string")
-    def unique_runs(texts, places):
-        import pandas as pd
-
-        return pd.Series([_without(text, found) for text, found in zip(texts, places)])
-
-    joined = stored.join(covered.withColumnRenamed("row", "_row"), "_row", "left")
-    return joined.withColumn("text", F.when(F.col("_parsed.open") != "", unique_runs("_parsed.open", "places")).otherwise(F.col("_parsed.text"))) \
-        .drop("_parsed", "_row", "places")
+    kept = [F.col(n) for n in names if n not in (place["html"], place.get("text"), place["url"])]
+    stored = materialize(plain.select(*kept, F.col(place["url"]), parsed(place["html"]).alias("parsed"), F.monotonically_increasing_id().alias("row")), "page_blocks")
+    undecided, found = stored.where("parsed.open != ''"), F.col("parsed.text")
+    if not undecided.isEmpty():
+        host = F.lower(F.regexp_extract(place["url"], r"://([^/?#]*)", 1))
+        covered = _open_passages(undecided.select(host.alias("host"), "row", F.col("parsed.open").alias("text")))
+
+        @F.pandas_udf("string")
+        def unique_runs(texts, places):
+            import pandas as pd
+
+            return pd.Series([_without(text, found) for text, found in zip(texts, places)])
+
+        stored = stored.join(covered, "row", "left")
+        found = F.when(F.col("parsed.open") != "", unique_runs("parsed.open", "places")).otherwise(found)
+    return stored.select(*[F.col(n).alias(c) for n, c in zip(names, pages.columns) if n not in (place["html"], place.get("text"))], found.alias("text"))
 
 
 def _without(text: str | None, places) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import simple8b
 from cohortlens.llm.arrow_tasks import documents, text_slices
-from cohortlens.llm.tokens import encoder, read_vocabulary
+from cohortlens.llm.tokens import as_binary, encoder, read_vocabulary
 from cohortlens.session import new_output_dir, write_parquet
 from cohortlens.sources.tables import table_path
 
@@ -60,7 +60,6 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-    last = np.array([end], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content.value).encode
@@ -72,10 +71,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
                     store, name = fs.FileSystem.from_uri(path)
                     store.create_dir(name.rpartition("/")[0], recursive=True)
                     file = store.open_output_stream(name)
-                ids = [x + last for x in encode(rows["text"].to_pylist())]
-                lengths = np.array([len(x) // 4 for x in ids])
-                file.write(_segment(rows["doc_id"], lengths, np.frombuffer(b"".join(ids), "<u4")))
-                n_docs, n_ids = n_docs + len(ids), n_ids + int(lengths.sum())
+                ids, lengths = encode(rows["text"], end)
+                file.write(_segment(rows["doc_id"], lengths, ids))
+                n_docs, n_ids = n_docs + len(lengths), n_ids + len(ids)
         if file is not None:
             file.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [n_docs], "n_ids": [n_ids]})
@@ -97,10 +95,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
                 for doc_ids, lengths, ids in read_segments(path):
-                    ends, data = np.cumsum(lengths), ids.astype("<u4").tobytes()
+                    ends = np.cumsum(lengths)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths), pa.array(lengths),
-                        pa.array([data[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), lengths.tolist())], pa.binary())],
+                        as_binary(ids, lengths)],
                         names=["doc_id", "start", "n_tokens", "ids"])
                     start += int(ends[-1])
 

@@ -58,6 +58,7 @@ SPACES = {0x20, *range(0x09, 0x0E)}
 SPACED = byte_values(SPACES)
 #: Words are runs of letters, digits and all bytes from 0x80, with A-Z as a-z.
 PLAIN = byte_values({b for b in range(128) if not chr(b).isalnum()})
+_EXACT = np.random.default_rng(8).integers(1 << 62, (1 << 64) - 1, 256, np.uint64) | np.uint64(1)
 
 
 def _power(which: int, n: int) -> np.ndarray:
@@ -107,6 +108,13 @@ def split_words(texts: pa.Array, values: np.ndarray = SPACED, letters: Callable[
     return Words(mixed(codes), starts, stops, np.searchsorted(starts, offsets), data, offsets, sums)
 
 
+def exact_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A code for each ``data[start:end]``, in which every byte counts as it is."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT[data] * _power(0, len(data)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _power(1, len(data) + 1)[starts])
+
+
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
     """A code for each run of ``size`` consecutive words."""
     total = np.full(max(0, len(codes) - size + 1), size, np.uint64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from cohortlens.llm import (chat, contamination, curve_packing, ngram_join, page_text, quality_cutoffs, resharding, simple8b,
-                            token_files, toxicity, url_templates)
+                            token_files, tokens, toxicity, url_templates)
 from cohortlens.llm.tokens import default_vocabulary
 from cohortlens.session import new_output_dir
 
@@ -43,8 +44,10 @@ def test_token_files_round_trip(spark, docs_of, odd_rows):
 
 
 def test_packing_places_each_id_once(docs_of, odd_rows):
-    pieces = curve_packing.pack(docs_of(odd_rows)).collect()
-    assert sum(r.length for r in pieces) == sum(len(_ids(t)) + 1 for _, t in odd_rows)
+    rows = [(i, t) for i, (_, t) in enumerate(odd_rows)]
+    pieces = curve_packing.pack(docs_of(rows)).collect()
+    own = {i: b"".join(bytes(r.ids) for r in sorted(pieces, key=lambda r: r.start) if r.doc_id == i) for i, _ in rows}
+    assert own == {i: np.array([*_ids(t), 1], "<u4").tobytes() for i, t in rows}
     by_sequence = {}
     for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == by_sequence.get(r.sequence_id, 0) and len(r.ids) == 4 * r.length
@@ -229,5 +232,50 @@ def test_layout_names_do_not_drop_the_article(page, text):
 
 
 def test_checksums_are_of_ids(docs_of):
-    piece = curve_packing.with_checksums(curve_packing.pack(docs_of([(1, "a b")]))).first()
-    assert piece.ids_crc32 == zlib.crc32(np.array([*_ids("a b"), 1][:piece.length], "<u4").tobytes()[:4 * piece.length]) or piece.start
+    pieces = curve_packing.with_checksums(curve_packing.pack(docs_of([(1, "a b")]))).collect()
+    ids = np.array([*_ids("a b"), 1], "<u4")
+    assert {r.start: r.ids_crc32 for r in pieces} == {r.start: zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in pieces}
+    assert sum(r.length for r in pieces) == len(ids)
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<p class="ad">x<p>two', "two"), ('<ul><li class="ad">x<li>two<ul><li>three</ul><li>four</ul>', "two\nthree\nfour"),
+    ('<table><tr><td class="ad">x<td>two<tr class="promo"><td>y<tr><td>four</table>five', "two\nfour\nfive"),
+    ('<dl><dt class="ad">x<dd>two</dl>', "two"), ("<p title='don't'>one</p><p>it's two</p>", "one\nit's two"),
+    ('<p title="a > b">one</p> 1 < 2 <3 <!-- <p>no --> <!doctype x>three<a href=x', "one\n1 < 2 <3 three<a href=x"),
+    ('<div class="ad">x<p>y</div>two<script>"</p>"</script> three<!-- rest', "two three")])
+def test_elements_without_an_end_tag(page, text):
+    assert "\n".join(t for _, t in page_text.blocks(f"<article>{page}")) == text
+
+
+def test_pages_of_unfinished_tags_take_time_in_proportion():
+    def seconds(page):
+        began = time.process_time()
+        page_text.blocks(page)
+        return time.process_time() - began
+
+    for part in ('<a "', '<a x="', "<p ", "<!", "<div>", "<script", "<li><b>"):
+        assert seconds(part * 80_000) < 5, part
+        assert seconds(part * 80_000 + ">") < 5, part
+
+
+def test_page_columns_with_clashing_names(spark):
+    rows = [(1, "http://h/a", "<p>one", "t", "p", 5), (2, None, None, "t", "q", 6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, Text string, places string, row int")
+    found = page_text.main_text(pages)
+    assert {tuple(r) for r in found.collect()} == {(1, "http://h/a", "p", 5, "one"), (2, None, "q", 6, "")}
+    assert found.columns == ["page_id", "url", "places", "row", "text"] and page_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_known_pieces_give_the_ids_of_whole_texts(monkeypatch):
+    import pyarrow as pa
+
+    pick = random.Random(8)
+    pieces = ["a", "Bc", "é", " ", " ", "\n", ".", "'s", "12", "\u00a0", "\u3000", "“", "à", "\t", "\r\n", "🙂", "<|endoftext|>", "\x1c", "word"]
+    texts = [None, "", " ", "\n", *("".join(pick.choices(pieces, k=pick.randrange(40))) for _ in range(2000))]
+    for known in (tokens.KNOWN_PIECES, 500):
+        monkeypatch.setattr(tokens, "KNOWN_PIECES", known)
+        encoder = tokens.TextEncoder(tokens.read_vocabulary(None))
+        for own in (texts, texts[::-1]):
+            ids, sizes = encoder.encode(pa.array(own, pa.string()), 2)
+            assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [[*x.ids, 2] for x in encoder.tokenizer.encode_batch_fast([t or "" for t in own], add_special_tokens=False)]
