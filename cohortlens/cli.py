@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cohortlens.plans import approximate, engagement, features, model, quality, reports, segments
+from cohortlens.plans import approximate, engagement, enrolments, explain, features, model, quality, reports, segments
 from cohortlens.session import build_session
 from cohortlens.sources.csv import write_csv
 from cohortlens.streaming import features as streams
@@ -39,6 +39,9 @@ JOBS = {
         "approx_click_quartile_edges", "approx_course_click_percentiles", "approx_site_reach"]},
     **{name: getattr(engagement, name) for name in ["early_activity_by_type", "submission_timeliness",
                                                               "early_weekly_engagement", "inactivity_risk"]},
+    **{name: getattr(explain, name) for name in ["at_risk_reasons", "risk_factor_odds"]},
+    **{name: getattr(enrolments, name) for name in ["clean_enrolments", "withdrawal_timeline"]},
+    "csv_import_report": quality.csv_import_report,
     "engagement_clustering": segments.engagement_clustering,
     "early_engagement_stream": streams.early_engagement_stream,
     "early_assessment_stream": streams.early_assessment_stream,

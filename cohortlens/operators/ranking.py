@@ -77,6 +77,20 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
 
 
+def lower_median(df: DataFrame, col: str) -> float | None:
+    """The middle one of the sorted non-NULL values of ``col``, the lower of two."""
+    counts = value_counts(df, col).persist()
+    try:
+        n, distinct = counts.agg(F.sum("c"), F.count(F.lit(1))).first()
+        if not n:
+            return None
+        middle = F.lit((n - 1) // 2)
+        ranked = running_totals(counts, ["c"], distinct=distinct)
+        return ranked.where((F.col("c_before") <= middle) & (F.col("c_before") + F.col("c") > middle)).first().v
+    finally:
+        counts.unpersist()
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], buckets: int = DEFAULT_BUCKETS,
                     values_per_bucket: int = VALUES_PER_BUCKET) -> list[float | None]:
     """Linearly interpolated quantiles of the non-NULL values of ``col`` (repeats count).

@@ -15,7 +15,7 @@ from cohortlens.operators import features as fops
 from cohortlens.operators import profile
 from cohortlens.plans.features import feature_frame, feature_inputs, missing_report
 from cohortlens.session import new_output_dir
-from cohortlens.sources.csv import read_csv, write_csv
+from cohortlens.sources.csv import import_course_tables, read_csv, write_csv
 from cohortlens.sources.tables import COURSE_TABLES, catalog_report, read_tables
 
 # Assumed key of each table whose key the feature job relies on.
@@ -102,10 +102,18 @@ def combined_dataset_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_and_read_back(df: DataFrame, types: list[tuple[str, str]], name: str) -> DataFrame:
-    """Write ``df`` as header CSV to a new shared folder and read it back typed by header name."""
+    """Write ``df`` as header CSV to a new shared folder and read it back typed by header name.
+
+    Text that is a missing-value token, such as ``NA``, comes back as NULL.
+    """
     path = new_output_dir(df.sparkSession, name)
     write_csv(df, path)
-    return read_csv(df.sparkSession, path, types, tokens=[""])
+    return read_csv(df.sparkSession, path, types)
+
+
+def csv_import_report(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Import the seven published CSV files and tell, by file and column, what was missing and what was rejected."""
+    return import_course_tables(spark, csv_folder, new_output_dir(spark, "course_tables"))
 
 
 def csv_round_trip_mismatches(original: DataFrame, restored: DataFrame) -> DataFrame:

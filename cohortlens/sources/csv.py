@@ -4,20 +4,23 @@ Export writes a header row, NULL as an empty field, no row index column, and doe
 not trim leading or trailing spaces (Spark's CSV writer trims by default).
 
 Import binds columns by header name, turns the common missing-value tokens into
-NULL, keeps every other field's characters exactly, and converts numeric columns
-with ``try_cast`` so a malformed number becomes NULL instead of failing the job.
+NULL and keeps every other field's characters exactly.  A field of a numeric column
+that isn't a number of its type is rejected: it becomes NULL, and the load goes on.
 Columns without a declared type take one from all their values.
 
 ``import_course_tables`` turns the seven CSV files in which the course data is
-published into the Parquet tables that every job reads.
+published into the Parquet tables that every job reads, and reports what was rejected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.sources.tables import TABLE_TYPES, bind_declared_types, table_path
+from cohortlens.session import write_parquet
+from cohortlens.sources.tables import TABLE_TYPES, table_path
 
 # File name of each course table as published.
 COURSE_FILES = {
@@ -67,6 +70,14 @@ def null_tokens(col: str, tokens: list[str] = MISSING_TOKENS):
     return F.when(F.col(col).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(col))
 
 
+def as_number(text: Column, kind: str) -> Column:
+    """``text`` as a number of type ``kind``, NULL if it isn't one; a whole number may be written as a decimal ("3.0")."""
+    if kind == "double":
+        return F.when(text.rlike(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+|Infinity)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
+    exact = text.try_cast("decimal(38,10)")
+    return F.coalesce(text.try_cast(kind), F.when(exact % 1 == 0, exact.try_cast(kind)))
+
+
 def value_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     """The narrowest type that holds every value of each text column: whole numbers, decimals, else text."""
     if not columns:
@@ -79,22 +90,26 @@ def value_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     return {c: "bigint" if fits[f"w{i}"] else "double" if fits[f"d{i}"] else "string" for i, c in enumerate(columns)}
 
 
+def _fields(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
+    """All fields of header CSV files as text, so that nothing is inferred or bound by position."""
+    return (spark.read.options(**_CSV_OPTIONS)
+            .option("inferSchema", "false")
+            .option("multiLine", line_breaks)
+            .option("nullValue", None)
+            .option("emptyValue", "")
+            .option("mode", "PERMISSIVE")
+            .csv(path))
+
+
 def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
              tokens: list[str] = MISSING_TOKENS, line_breaks: bool = True) -> DataFrame:
     """Read header CSV files and bind ``types`` to columns by header name.
 
-    All fields are read as text first (so nothing is inferred or bound by position),
-    missing-value tokens become NULL, then declared non-text columns are converted.
+    Missing-value tokens become NULL, then declared non-text columns are converted.
     Undeclared columns follow the declared ones, typed by their values.  Without
     ``line_breaks`` inside fields, a large file is split over several tasks.
     """
-    raw = (spark.read.options(**_CSV_OPTIONS)
-           .option("inferSchema", "false")
-           .option("multiLine", line_breaks)
-           .option("nullValue", None)
-           .option("emptyValue", "")
-           .option("mode", "PERMISSIVE")
-           .csv(path))
+    raw = _fields(spark, path, line_breaks)
     present = set(raw.columns)
     missing = [col for col, _ in types if col not in present]
     if missing:
@@ -103,19 +118,37 @@ def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
     out = []
     for col, kind in types:
         cleaned = null_tokens(col, tokens)
-        out.append((cleaned if kind == "string" else cleaned.try_cast(kind)).alias(col))
+        out.append((cleaned if kind == "string" else as_number(cleaned, kind)).alias(col))
     extra = [col for col in raw.columns if col not in declared]
     found = value_types(raw.select(*[null_tokens(col, tokens).alias(col) for col in extra]), extra)
     return raw.select(*out, *[null_tokens(col, tokens).cast(found[col]).alias(col) for col in extra])
 
 
-def import_course_tables(spark: SparkSession, csv_folder: str, folder: str) -> None:
-    """Write the course tables in ``csv_folder`` as typed Parquet tables into the new ``folder``.
+def rejected_fields(spark: SparkSession, path: str, types: list[tuple[str, str]], line_breaks: bool = True) -> DataFrame:
+    """``column_name`` and ``raw_text`` of each field in a numeric column that is neither missing nor a number of its type."""
+    raw = _fields(spark, path, line_breaks)
+    found = [F.when(null_tokens(col).isNotNull() & as_number(F.col(col), kind).isNull(),
+                    F.struct(F.lit(col).alias("column_name"), F.col(col).alias("raw_text"))) for col, kind in types if kind != "string"]
+    return raw.select(F.explode(F.array_compact(F.array(*found))).alias("f")).select("f.*")
+
+
+def import_course_tables(spark: SparkSession, csv_folder: str, folder: str) -> DataFrame:
+    """Write the course tables in ``csv_folder`` as typed Parquet tables into the new ``folder`` and report on each column.
 
-    Declared text stays text; numbers are read by their values first, so that whole numbers
-    written as decimals ("3.0") survive.
+    The report has a row per file and column: ``row_count``, ``missing`` (empty fields and missing-value
+    tokens) and ``rejected``.  The rejected fields themselves are in ``folder``'s table ``rejected_values``.
     """
+    counts, rejected = [], []
     for name, file in COURSE_FILES.items():
-        texts = [(col, kind) for col, kind in TABLE_TYPES[name] if kind == "string"]
-        table = read_csv(spark, f"{csv_folder.rstrip('/')}/{file}", texts, line_breaks=name not in TABLES_WITHOUT_TEXT)
-        bind_declared_types(table, TABLE_TYPES[name]).write.mode("errorifexists").parquet(table_path(folder, name))
+        path, line_breaks = f"{csv_folder.rstrip('/')}/{file}", name not in TABLES_WITHOUT_TEXT
+        table = write_parquet(read_csv(spark, path, TABLE_TYPES[name], line_breaks=line_breaks), table_path(folder, name))
+        rejected.append(rejected_fields(spark, path, TABLE_TYPES[name], line_breaks).select(F.lit(file).alias("file_name"), "*"))
+        per_column = F.explode(F.array(*[F.struct(F.lit(col).alias("column_name"), F.col(f"_{i}").alias("nulls"))
+                                         for i, col in enumerate(table.columns)])).alias("c")
+        counts.append(table.agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(col).isNull()).alias(f"_{i}") for i, col in enumerate(table.columns)])
+                      .select(F.lit(file).alias("file_name"), "row_count", per_column).select("file_name", "c.*", "row_count"))
+    stored = write_parquet(reduce(DataFrame.union, rejected), table_path(folder, "rejected_values"))
+    found = stored.groupBy("file_name", "column_name").agg(F.count(F.lit(1)).alias("rejected"))
+    bad = F.coalesce("rejected", F.lit(0)).cast("bigint")
+    return reduce(DataFrame.union, counts).join(found, ["file_name", "column_name"], "left").select(
+        "file_name", "column_name", "row_count", (F.col("nulls") - bad).alias("missing"), bad.alias("rejected"))
