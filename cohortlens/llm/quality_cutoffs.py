@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are proven not to reject much good text.
 
-For each measure of a text, labelled documents say which cutoffs are safe: the exact
-binomial test must rule out that more than a set share of good documents in a stratum
-(a language) lies beyond the cutoff.  Cutoffs are tested from the loosest on, up to the
-first that fails, and measures and strata share the allowed error, so all promises hold
-together.  Of the safe cutoffs, the one that best parts bad from good is used.
+A text's badness is the largest of a few measures, each in units of what rules of thumb allow.
+Labelled documents say which cutoffs of it are safe: the exact binomial test must rule
+out that more than a set share of good documents in a stratum (a language) lies beyond the
+cutoff.  Cutoffs are tested from the loosest on, up to the first that fails, and strata share
+the allowed error, so all promises hold together.  Of the safe cutoffs, the one that best
+parts bad from good is used.
 """
 
 from __future__ import annotations
@@ -21,20 +22,17 @@ from cohortlens.operators.joins import sized_broadcast
 from cohortlens.session import materialize
 from cohortlens.sources.tables import table_path
 
-#: Share of a stratum's good documents that all measures together may reject.
+#: Share of a stratum's good documents that its cutoff may reject.
 FALSE_REJECTIONS = 0.04
 #: Chance that any of the promises fails.
 ERROR = 0.05
 #: Bad documents that a cutoff must catch for each good one that it costs.
 WORTH = 10
 LEAST_WORDS = 50
-#: Cutoffs of the measures, loosest first: 4, 3.8, ... times finer steps down to about 0.01.
-CUTOFFS = [4 * 0.85 ** i for i in range(38)]
-#: Measures by name; more is worse.
-MEASURES = {
-    "symbols": "n_symbols / n_words", "duplicate_lines": "10 * n_dup_lines / n_words",
-    "repeated_words": "n_repeat_words / n_words", "long_words": "word_chars / n_words / 10",
-}
+#: Cutoffs of the badness, loosest first.
+CUTOFFS = [4 * 0.9 ** i for i in range(38)]
+#: 1 where a text has a symbol in 10 words, 30 % of lines (of 10 words each) repeated, 20 % of words repeated, or 10 letters a word.
+BADNESS = "greatest(n_symbols / n_words / 0.1, 10 * n_dup_lines / n_words / 0.3, n_repeat_words / n_words / 0.2, word_chars / n_words / 10)"
 _SPACE = "\t\n\x0b\x0c\r "
 
 
@@ -86,35 +84,34 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def safe_cutoffs(labelled: DataFrame, stratum: str = "lang", allowed: float = FALSE_REJECTIONS,
-                 error: float = ERROR) -> dict[tuple[str | None, str], float]:
-    """The cutoff of each stratum and measure; none where the labels can't prove one safe or it catches nothing.
+                 error: float = ERROR) -> dict[str | None, float]:
+    """The cutoff of each stratum; none where the labels can't prove one safe or it catches nothing.
 
     ``labelled`` has the columns of ``with_measures``, ``quality`` (1 good, 0 bad) and ``stratum``, of few values.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.expr(f"double({x})").alias("value")) for m, x in MEASURES.items()])).alias("m")
-    beyond = sum((F.when(F.col("m.value") > c, 1).otherwise(0) for c in CUTOFFS), F.lit(0))  # cutoffs that reject it
-    counted = labelled.where("NOT base_failed AND quality IN (0, 1)").select(F.col(stratum).alias("stratum"), "quality", values) \
-        .groupBy("stratum", "m.measure", "quality", beyond.alias("beyond")).count().collect()  # counts for each cutoff
+    beyond = sum((F.when(F.expr(f"double({BADNESS})") > c, 1).otherwise(0) for c in CUTOFFS), F.lit(0))  # cutoffs that reject it
+    counted = labelled.where("NOT base_failed AND quality IN (0, 1)") \
+        .groupBy(F.col(stratum).alias("stratum"), "quality", beyond.alias("beyond")).count().collect()  # counts for each cutoff
     table = defaultdict(lambda: [[0] * (len(CUTOFFS) + 1), [0] * (len(CUTOFFS) + 1)])
     for r in counted:
-        table[r.stratum, r.measure][r.quality][r.beyond] += r["count"]
-    share, chance, out = allowed / len(MEASURES), error / max(1, len(table)), {}
+        table[r.stratum][r.quality][r.beyond] += r["count"]
+    chance, out = error / max(1, len(table)), {}
     for key, (bad, good) in table.items():
         best = 0.0
         for i, cutoff in enumerate(CUTOFFS):
             lost, caught = sum(good[len(CUTOFFS) - i:]), sum(bad[len(CUTOFFS) - i:])
-            if not sum(good) or binomial_tail(lost, sum(good), share) > chance:
+            if not sum(good) or binomial_tail(lost, sum(good), allowed) > chance:
                 break
             if caught - WORTH * lost > best:
                 best, out[key] = caught - WORTH * lost, cutoff
     return out
 
 
-def judged(measured: DataFrame, cutoffs: dict[tuple[str | None, str], float], stratum: str = "lang") -> DataFrame:
-    """Add ``kept``: the basic rules pass and no measure is beyond its stratum's cutoff."""
+def judged(measured: DataFrame, cutoffs: dict[str | None, float], stratum: str = "lang") -> DataFrame:
+    """Add ``kept``: the basic rules pass and the text isn't beyond its stratum's cutoff; a stratum without one has the basic rules only."""
     beyond = F.lit(False)
-    for (value, measure), cutoff in sorted(cutoffs.items(), key=repr):
-        beyond = beyond | (F.col(stratum).eqNullSafe(F.lit(value)) & F.expr(f"double({MEASURES[measure]}) > {cutoff!r}"))
+    for value, cutoff in sorted(cutoffs.items(), key=repr):
+        beyond = beyond | (F.col(stratum).eqNullSafe(F.lit(value)) & F.expr(f"double({BADNESS}) > {cutoff!r}"))
     return measured.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~beyond))
 
 
@@ -128,7 +125,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def of_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the rules reject; ``labels`` (doc_id, quality) covers some of them."""
+    """``docs`` without those that the rules reject; ``labels`` (doc_id, quality) covers some of them.
+
+    Null, empty and very short texts are rejected.  Repeated rows are judged alike.  A null language
+    is a stratum of its own; one without labels has the basic rules only.  An empty table stays empty.
+    """
     labelled = docs.select("doc_id", "text", "lang").join(sized_broadcast(labels.select("doc_id", "quality")), "doc_id")
     cutoffs = safe_cutoffs(with_measures(labelled))
     return filtered(docs, lambda d: judged(with_measures(d), cutoffs).where("kept"), ("text", "lang"))

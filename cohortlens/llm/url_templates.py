@@ -82,8 +82,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of each ``url``.
 
     The longest fitting rule decides, else the URL's template; a null URL is allowed unless
-    the template of empty hosts is rejected.  Columns of these names are replaced.
+    the template of empty hosts is rejected.  Columns of these names are replaced; an empty
+    table stays empty.
     """
+    names = [f"_column{i}" for i in range(len(pages.columns))]
+    kept = [(n, c) for n, c in zip(names, pages.columns) if c.lower() not in ("host", "path", "rule", "verdict")]
+    url = next(n for n, c in zip(names, pages.columns) if c.lower() == "url")
+    pages = pages.toDF(*names).withColumn("url", F.col(url))
     host, path = host_and_path(F.col("url"))
     # No path holds a "#" of its own.
     masked = F.array_join(F.transform(F.filter(F.split("path", "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), "#").otherwise(s)), "/")
@@ -93,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     rejected = materialize(_rejected_paths(urls), "url_templates").withColumn("rejected", F.lit(True))
     return urls.join(rejected, ["host", "masked"], "left").withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("rejected"), "block").otherwise("allow"))) \
-        .select(*[c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")], "host", "path", "rule", "verdict")
+        .select(*[F.col(n).alias(c) for n, c in kept], "host", "path", "rule", "verdict")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,10 +125,30 @@ def test_cutoffs_need_proof(spark):
         return spark.createDataFrame([("en", q, 100, 500, s, 0, 0, False) for q, _, s in rows],
                                      "lang string, quality int, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean")
     assert quality_cutoffs.safe_cutoffs(table(30)) == {}
-    assert ("en", "symbols") in quality_cutoffs.safe_cutoffs(table(1000))
+    assert list(quality_cutoffs.safe_cutoffs(table(120))) == ["en"]
     assert quality_cutoffs.binomial_tail(1, 3, 0.5) == pytest.approx(0.5)
 
 
+def test_cutoffs_keep_their_promise():
+    # 200 draws of labels from texts of which 4.5 % good ones lie beyond every cutoff: hardly any draw may call one safe.
+    pick, broken = random.Random(6), 0
+    for _ in range(200):
+        lost = sum(pick.random() < 0.045 for _ in range(400))
+        broken += quality_cutoffs.binomial_tail(lost, 400, quality_cutoffs.FALSE_REJECTIONS) <= quality_cutoffs.ERROR
+    assert broken <= 0.1 * 200
+
+
+def test_quality_filter_on_odd_rows(spark, docs_of, odd_rows):
+    good = [(100 + i, " ".join(f"word{i}x{j}" for j in range(60))) for i in range(150)]
+    bad = [(300 + i, " ".join(f"w{i}x{j} ##" for j in range(60))) for i in range(20)]
+    docs = docs_of([*odd_rows, *good, *bad, good[0]])
+    labels = spark.createDataFrame([*((i, 1) for i, _ in good), *((i, 0) for i, _ in bad[:10]), (None, 1), (1, None)], "doc_id long, quality int")
+    kept = quality_cutoffs.of_quality(docs, labels)
+    assert kept.columns == docs.columns and Counter(r.doc_id for r in kept.collect()) == Counter([i for i, _ in good] + [100])
+    unknown = quality_cutoffs.of_quality(docs.withColumn("lang", chat.F.lit(None).cast("string")), labels.limit(0))
+    assert {r.doc_id for r in unknown.collect()} == {i for i, _ in good + bad}
+
+
 def test_toxic_sentences_are_learned_from_documents(spark, docs_of):
     pick = random.Random(3)  # made-up insults: words that begin with "grub"
     say = lambda: " ".join(f"word{pick.randrange(80)}" for _ in range(8))
@@ -184,6 +204,13 @@ def test_url_rules_and_templates(spark):
     assert found["http://h.com/good/1"].verdict == "allow"
 
 
+def test_url_columns_with_clashing_names(spark):
+    pages = spark.createDataFrame([("http://a.net/x", "m", 1, "h"), (None, "n", 2, "i")], "URL string, masked string, rejected int, Host string")
+    found = url_templates.judge_urls(pages)
+    assert {tuple(r) for r in found.collect()} == {("http://a.net/x", "m", 1, "a.net", "/x", "net/", "block"), (None, "n", 2, "", "", None, "allow")}
+    assert url_templates.judge_urls(pages.limit(0)).count() == 0
+
+
 def _verdicts(spark, urls, rules):
     return {r.url: r.verdict for r in url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
 
