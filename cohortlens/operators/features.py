@@ -10,9 +10,9 @@ run (a fraction of the run's length) and condenses it into one row per enrolment
   features, encoded demographics and a pass/fail label.
 
 Every operator accepts one cutoff fraction or several.  With several, the cutoff
-table carries a ``fraction`` column, each click or submission is matched to every
-fraction it is early for, and all aggregates are keyed by fraction as well, so a
-sweep over fractions scans each fact table once.
+table carries a ``fraction`` column and all features are keyed by fraction as well, so
+a sweep over fractions scans each fact table once.  Clicks are added up per day first, for
+all fractions side by side, so no click row is copied.
 
 Plan shape: the course table (one row per course run) is broadcast after a size
 check; fact tables are aggregated per enrolment before any join to enrolment
@@ -134,6 +134,23 @@ def engagement_features(clicks: DataFrame) -> DataFrame:
     )
 
 
+def engagement_at_cutoffs(student_vle: DataFrame, courses: DataFrame, fractions: Sequence[float],
+                          latest: int | None) -> DataFrame:
+    """``engagement_features`` for each of several cutoff ``fractions``; none is later than day ``latest``."""
+    runs = courses.where(F.col("module_presentation_length").isNotNull()).select(
+        *COURSE_KEY, *[cutoff_day("module_presentation_length", f).alias(f"_cutoff{i}") for i, f in enumerate(fractions)])
+    bound = F.lit(False) if latest is None else (F.col("date") <= F.lit(latest))
+    early = [F.col("date") <= F.col(f"_cutoff{i}") for i in range(len(fractions))]
+    days = student_vle.where(bound).join(sized_broadcast(runs), COURSE_KEY).groupBy(*ENROLMENT_KEY, "date").agg(
+        *[F.sum(F.when(e, F.col("sum_click"))).alias(f"_clicks{i}") for i, e in enumerate(early)],
+        *[F.max(e.cast("int")).alias(f"_active{i}") for i, e in enumerate(early)])
+    totals = days.groupBy(*ENROLMENT_KEY).agg(
+        *[F.sum(f"{c}{i}").alias(f"{c}{i}") for c in ("_clicks", "_active") for i in range(len(fractions))])
+    rows = [F.struct(F.lit(float(f)).alias("fraction"), F.coalesce(f"_clicks{i}", F.lit(0)).cast("bigint").alias("sum_click"),
+                     F.col(f"_active{i}").cast("bigint").alias("days_clicked")) for i, f in enumerate(fractions)]
+    return totals.select(*ENROLMENT_KEY, F.inline(F.array(*rows))).where(F.col("days_clicked") > 0)
+
+
 def submission_context(student_assessment: DataFrame, assessments: DataFrame,
                        cutoffs: DataFrame | Cutoffs) -> DataFrame:
     """Every submission with its assessment's run, type, due day and weight, and the run's cutoff.
@@ -235,11 +252,15 @@ def combined_enrolments(tables: dict[str, DataFrame], fraction: float | Sequence
     cutoffs = prepare_cutoffs(cutoff_table(tables["courses"], fraction))
     extra = cutoffs.extra_keys
     keys = ENROLMENT_KEY + extra
-    engagement = engagement_features(early_clicks(tables["student_vle"], cutoffs))
+    fractions = _fractions(fraction)
+    if fractions is None:
+        engagement = engagement_features(early_clicks(tables["student_vle"], cutoffs))
+    else:
+        engagement = engagement_at_cutoffs(tables["student_vle"], tables["courses"], fractions, cutoffs.latest)
     work = assessment_features(early_work(tables["student_assessment"], tables["assessments"],
                                           cutoffs, pass_mark))
     active = active_enrolments(enrolment_context(tables["student_info"], tables["student_registration"],
-                                                 cutoffs, _fractions(fraction)))
+                                                 cutoffs, fractions))
     joined = active.join(engagement, keys, "left").join(work, keys, "left")
     derived = dict(encoded_columns())
     derived["enrolment_instance_id"] = composite_key("id_student", "code_module", "code_presentation")

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import sized_broadcast
 from cohortlens.session import materialize
 
 QUANTILE_ACCURACY = 10_000
@@ -65,7 +66,7 @@ def approx_distinct_by(df: DataFrame, by: Sequence[str], col: str, rsd: float =
     sketch = materialize(df.groupBy(*by).agg(*(extra or []), F.approx_count_distinct(col, rsd).alias("_est")),
                          "distinct_sketch")
     small = sketch.where(F.col("_est") < F.lit(exact_below)).select(*by)
-    exact = (df.join(small, by, "left_semi").select(*by, col).where(F.col(col).isNotNull()).distinct()
+    exact = (df.join(sized_broadcast(small), by, "left_semi").select(*by, col).where(F.col(col).isNotNull()).distinct()
                .groupBy(*by).agg(F.count(F.lit(1)).alias("_exact")))
     kept = [c for c in sketch.columns if c not in ("_est",)]
     return (sketch.join(exact, by, "left")

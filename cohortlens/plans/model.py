@@ -126,14 +126,18 @@ def score(model: RandomForestClassificationModel, spec: encoding.DesignSpec, row
 
 
 def fit_risk_model(spark: SparkSession, folder: str, fraction: float = DEFAULT_FRACTION,
-                   settings: ForestSettings = ForestSettings()) -> FittedRisk:
-    """Build features, split, fit the forest on training rows, score test rows; write every output."""
+                   settings: ForestSettings = ForestSettings(), features: DataFrame | None = None) -> FittedRisk:
+    """Build features, split, fit the forest on training rows, score test rows; write every output.
+
+    ``features`` is the stored feature table at ``fraction``, if there is one already.
+    """
     inputs = tuple(file_state(spark, folder, name) for name in FEATURE_INPUTS)
     key = (spark.sparkContext.applicationId, folder, inputs, float(fraction), settings)
     if key in _FITTED:
         return _FITTED[key]
     out = new_output_dir(spark, "risk_model")
-    features = write_parquet(feature_frame(spark, folder, fraction), f"{out}/features")
+    if features is None:
+        features = write_parquet(feature_frame(spark, folder, fraction), f"{out}/features")
     spec = design_spec(spark, folder, features)
     split = write_parquet(sampling.stratified_split(features, LABEL, ROW_ID, settings.test_fraction,
                                                     settings.seed), f"{out}/split")
@@ -174,8 +178,9 @@ def importance_table(spark: SparkSession, fitted: FittedRisk, top: int | None =
 def one_hot_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Long design matrix of the feature table: numeric predictors and indicators equal to 1."""
     features = write_parquet(feature_frame(spark, folder), new_output_dir(spark, "design_input"))
-    spec = design_spec(spark, folder, features)
-    return encoding.long_design(features, spec)
+    info = read_tables(spark, folder, ["student_info"])["student_info"]
+    sources = {"region": info, "code_module": features, "code_presentation": features}
+    return encoding.long_design(features, NUMERIC_PREDICTORS, sources)
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,11 +311,16 @@ def next_presentation_forecast(spark: SparkSession, folder: str,
 
 
 def cutoff_sweep_auc(spark: SparkSession, folder: str, fractions: Sequence[float] = SWEEP_FRACTIONS) -> DataFrame:
-    """Train and evaluate the whole job at several cutoff fractions: split sizes and test AUC each."""
+    """Train and evaluate the whole job at several cutoff fractions: split sizes and test AUC each.
+
+    The features at all fractions come from one scan of each table and are stored once.
+    """
     fractions = [float(f) for f in fractions]
+    swept = write_parquet(feature_frame(spark, folder, fractions), new_output_dir(spark, "swept_features"))
     # The fits are independent: submitting them from threads lets their jobs share the cluster.
     with ThreadPoolExecutor(max_workers=len(fractions)) as pool:
-        fits = list(pool.map(lambda f: fit_risk_model(spark, folder, f), fractions))
+        fits = list(pool.map(lambda f: fit_risk_model(
+            spark, folder, f, features=swept.where(F.col("fraction") == F.lit(f)).drop("fraction")), fractions))
     parts = []
     for f, fitted in zip(fractions, fits):
         sizes = fitted.split.agg(F.count_if(~F.col("in_test")).cast("bigint").alias("train_rows"),

@@ -15,7 +15,7 @@ from cohortlens.operators import features as fops
 from cohortlens.operators import profile
 from cohortlens.plans.features import feature_frame, feature_inputs, missing_report
 from cohortlens.session import new_output_dir
-from cohortlens.sources.csv import import_course_tables, read_csv, write_csv
+from cohortlens.sources.csv import MISSING_TOKENS, import_course_tables, read_csv, write_csv
 from cohortlens.sources.tables import COURSE_TABLES, catalog_report, read_tables
 
 # Assumed key of each table whose key the feature job relies on.
@@ -83,8 +83,10 @@ def key_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each followed reference that find no parent row."""
     tables = read_tables(spark, folder, COURSE_TABLES)
-    return _union([profile.orphan_references(f"{child}->{parent}:{name}", tables[child], tables[parent], key)
-                   for child, parent, name, key in REFERENCES])
+    followed: dict[str, list] = {}
+    for child, parent, name, key in REFERENCES:
+        followed.setdefault(child, []).append((f"{child}->{parent}:{name}", tables[parent], key))
+    return _union([profile.orphan_references(tables[child], references) for child, references in followed.items()])
 
 
 def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +103,15 @@ def combined_dataset_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, COMBINED_TYPES, tokens=[""])  # the export writes no other mark for NULL
 
 
-def export_and_read_back(df: DataFrame, types: list[tuple[str, str]], name: str) -> DataFrame:
+def export_and_read_back(df: DataFrame, types: list[tuple[str, str]], name: str,
+                         tokens: list[str] = MISSING_TOKENS) -> DataFrame:
     """Write ``df`` as header CSV to a new shared folder and read it back typed by header name.
 
-    Text that is a missing-value token, such as ``NA``, comes back as NULL.
+    Text that is one of ``tokens``, such as ``NA``, comes back as NULL.
     """
     path = new_output_dir(df.sparkSession, name)
     write_csv(df, path)
-    return read_csv(df.sparkSession, path, types)
+    return read_csv(df.sparkSession, path, types, tokens=tokens)
 
 
 def csv_import_report(spark: SparkSession, csv_folder: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 The store keeps, besides the feature table, the mergeable partial aggregates the
 features come from: early clicks per (enrolment, day) and early weighted-score
-and weight sums and fail flag per enrolment.  Merging a batch
+and weight sums and fail flag per enrolment.  All three are split into buckets by a
+hash of the enrolment.  Merging a batch
 
 1. skips the batch if its id is already in the store's ledger;
-2. aggregates the batch's early rows into the same partial form;
-3. re-aggregates old and new partials for the enrolments the batch touches only;
-4. recomputes feature rows of touched enrolments from enrolment attributes and the
-   merged partials, and copies every untouched row unchanged;
-5. writes the new partials and feature table as a new version and appends the
-   batch to the ledger, which names the current version.
+2. aggregates the batch's early rows into the same partial form and stores them;
+3. writes the buckets that the batch touches anew, with old and new partials combined;
+4. recomputes the feature rows of touched enrolments from enrolment attributes and the
+   written partials, and copies the other rows of these buckets unchanged;
+5. appends the batch to the ledger, which names the current version of each bucket.
 
 A version is written before the ledger names it, so an interrupted merge leaves
 the previous version current and the batch can simply be applied again.
@@ -21,42 +21,60 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import ENROLMENT_KEY
 from cohortlens.functions.expressions import composite_key, presence_flag, safe_ratio
 from cohortlens.operators import features as fops
+from cohortlens.session import write_parquet
+from cohortlens.sources.tables import read_if_written
 
-LEDGER_SCHEMA = "batch_id string, seq long, version string"
+LEDGER_SCHEMA = "batch_id string, seq long, version string, bucket int, buckets int"
+_KEY_SCHEMA = "id_student bigint, code_module string, code_presentation string"
+# Types of the feature table's columns that aren't whole-number codes.
+_FEATURE_TYPES = {"enrolment_instance_id": "string", "region": "string", "code_module": "string", "code_presentation": "string",
+                  "sum_click": "bigint", "days_clicked": "bigint", "early_weighted_avg_score": "double"}
+PARTS = {
+    "clicks": f"{_KEY_SCHEMA}, date int, clicks bigint",
+    "work": f"{_KEY_SCHEMA}, weighted_sum double, weight double, failed int",
+    "features": ", ".join(f"{c} {_FEATURE_TYPES.get(c, 'int')}" for c in fops.FEATURE_COLUMNS) + ", id_student bigint",
+}
 
 
 @dataclass
 class FeatureStore:
-    """A folder holding versioned partial aggregates, feature tables and a batch ledger."""
+    """A folder holding versioned buckets of partial aggregates and feature rows, and a batch ledger.
+
+    ``buckets`` is fixed once the store is built: a merge reads and writes whole buckets.
+    """
     root: str
     fraction: float = fops.DEFAULT_FRACTION
     pass_mark: float = fops.DEFAULT_PASS_MARK
+    buckets: int = 64
 
     def _ledger(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
-        except AnalysisException:
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+        return read_if_written(spark, f"{self.root}/ledger", LEDGER_SCHEMA)
 
     def applied(self, spark: SparkSession, batch_id: str) -> bool:
-        return self._ledger(spark).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def current(self, spark: SparkSession) -> tuple[int, str] | None:
-        row = self._ledger(spark).orderBy(F.col("seq").desc()).limit(1).collect()
-        return (row[0].seq, row[0].version) if row else None
+        return not self._ledger(spark).where(F.col("batch_id") == batch_id).isEmpty()
 
-    def table(self, spark: SparkSession, part: str) -> DataFrame:
-        state = self.current(spark)
-        if state is None:
+    def current(self, spark: SparkSession) -> tuple[int, dict[int, str]]:
+        """Number of the last batch and the version of each bucket."""
+        rows = self._ledger(spark).groupBy("bucket").agg(
+            F.max(F.struct("seq", "version")).alias("last"), F.max("buckets").alias("buckets")).collect()  # a row for each bucket
+        if not rows:
             raise RuntimeError(f"feature store {self.root} holds no version yet")
-        return spark.read.parquet(f"{self.root}/versions/{state[1]}/{part}")
+        if rows[0].buckets != self.buckets:
+            raise ValueError(f"feature store {self.root} has {rows[0].buckets} buckets, not {self.buckets}")
+        return max(r.last.seq for r in rows), {r.bucket: r.last.version for r in rows if r.bucket is not None}
+
+    def table(self, spark: SparkSession, part: str, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of ``part``, in all buckets or in some; only their files are read."""
+        versions = self.current(spark)[1]
+        files = [f"{versions[b]}/{b}" for b in (versions if buckets is None else buckets)]
+        stored = spark.read.schema(f"{PARTS[part]}, version string, bucket int").parquet(f"{self.root}/{part}")
+        return stored.where(F.concat_ws("/", "version", "bucket").isin(files)).drop("version", "bucket")
 
     def features(self, spark: SparkSession) -> DataFrame:
         """The current feature table, keyed by enrolment (``id_student`` kept for merging)."""
@@ -66,6 +84,20 @@ class FeatureStore:
         """The current feature table in its published 18-column form."""
         return self.features(spark).select(*fops.FEATURE_COLUMNS)
 
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*ENROLMENT_KEY), F.lit(self.buckets)).cast("int")
+
+    def write(self, rows: DataFrame, part: str, version: str) -> DataFrame:
+        """Store ``rows`` of ``part`` as ``version`` of their buckets and return them read back."""
+        path = f"{self.root}/{part}/version={version}"
+        rows.withColumn("bucket", self.bucket()).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        return rows.sparkSession.read.schema(PARTS[part]).parquet(path)
+
+    def commit(self, spark: SparkSession, batch_id: str, seq: int, version: str, buckets: list[int]) -> None:
+        """Make ``version`` the current one of ``buckets``; a batch that touches none is noted too."""
+        rows = [(batch_id, seq, version, b, self.buckets) for b in buckets or [None]]
+        spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
+
 
 def _click_partials(clicks: DataFrame, cutoffs: DataFrame) -> DataFrame:
     early = fops.early_clicks(clicks, cutoffs)
@@ -111,27 +143,17 @@ def features_from_partials(rows: DataFrame, clicks: DataFrame, work: DataFrame)
     return filled.select(*fops.FEATURE_COLUMNS, "id_student")
 
 
-def _write_version(spark: SparkSession, store: FeatureStore, batch_id: str, seq: int,
-                   clicks: DataFrame, work: DataFrame, features: DataFrame) -> None:
-    version = uuid.uuid4().hex
-    base = f"{store.root}/versions/{version}"
-    clicks.write.parquet(f"{base}/clicks")
-    work.write.parquet(f"{base}/work")
-    features.write.parquet(f"{base}/features")
-    spark.createDataFrame([(batch_id, seq, version)], LEDGER_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(f"{store.root}/ledger")
-
-
 def build_store(spark: SparkSession, store: FeatureStore, tables: dict[str, DataFrame], batch_id: str) -> DataFrame:
     """Create the store's first version from the click and submission rows in ``tables``."""
     if store.applied(spark, batch_id):
         return store.features(spark)
     cutoffs = fops.cutoff_table(tables["courses"], store.fraction)
-    clicks = _click_partials(tables["student_vle"], cutoffs)
-    work = _work_partials(tables["student_assessment"], tables["assessments"], cutoffs, store.pass_mark)
-    rows = enrolment_rows(tables, store.fraction)
-    features = features_from_partials(rows, clicks, work)
-    _write_version(spark, store, batch_id, 0, clicks, work, features)
+    version = f"v{uuid.uuid4().hex}"
+    clicks = store.write(_click_partials(tables["student_vle"], cutoffs), "clicks", version)
+    work = store.write(_work_partials(tables["student_assessment"], tables["assessments"], cutoffs, store.pass_mark),
+                       "work", version)
+    store.write(features_from_partials(enrolment_rows(tables, store.fraction), clicks, work), "features", version)
+    store.commit(spark, batch_id, 0, version, list(range(store.buckets)))
     return store.features(spark)
 
 
@@ -142,22 +164,17 @@ def merge_batch(spark: SparkSession, store: FeatureStore, tables: dict[str, Data
         return store.features(spark)
     seq, _ = store.current(spark)
     cutoffs = fops.cutoff_table(tables["courses"], store.fraction)
-    batch_clicks = _click_partials(new_clicks, cutoffs)
-    batch_work = _work_partials(new_submissions, tables["assessments"], cutoffs, store.pass_mark)
+    version = f"v{uuid.uuid4().hex}"
+    batch_clicks = write_parquet(_click_partials(new_clicks, cutoffs), f"{store.root}/batches/{version}/clicks")
+    batch_work = write_parquet(_work_partials(new_submissions, tables["assessments"], cutoffs, store.pass_mark),
+                               f"{store.root}/batches/{version}/work")
     touched = batch_clicks.select(*ENROLMENT_KEY).unionByName(batch_work.select(*ENROLMENT_KEY)).distinct()
-    old_clicks, old_work = store.table(spark, "clicks"), store.table(spark, "work")
-    old_features = store.features(spark)
-
-    def split(old: DataFrame, new: DataFrame, merge) -> DataFrame:
-        kept = old.join(touched, ENROLMENT_KEY, "left_anti")
-        changed = merge(old.join(touched, ENROLMENT_KEY, "left_semi").unionByName(new))
-        return kept.unionByName(changed)
-
-    clicks = split(old_clicks, batch_clicks, _merge_clicks)
-    work = split(old_work, batch_work, _merge_work)
-    rows = enrolment_rows(tables, store.fraction).join(touched, ENROLMENT_KEY, "left_semi")
-    recomputed = features_from_partials(
-        rows, clicks.join(touched, ENROLMENT_KEY, "left_semi"), work.join(touched, ENROLMENT_KEY, "left_semi"))
-    untouched = old_features.join(touched, ENROLMENT_KEY, "left_anti")
-    _write_version(spark, store, batch_id, seq + 1, clicks, work, untouched.unionByName(recomputed))
+    buckets = sorted(r[0] for r in touched.select(store.bucket()).distinct().collect())
+    if buckets:
+        clicks = store.write(_merge_clicks(store.table(spark, "clicks", buckets).unionByName(batch_clicks)), "clicks", version)
+        work = store.write(_merge_work(store.table(spark, "work", buckets).unionByName(batch_work)), "work", version)
+        rows = enrolment_rows(tables, store.fraction).join(touched, ENROLMENT_KEY, "left_semi")
+        untouched = store.table(spark, "features", buckets).join(touched, ENROLMENT_KEY, "left_anti")
+        store.write(untouched.unionByName(features_from_partials(rows, clicks, work)), "features", version)
+    store.commit(spark, batch_id, seq + 1, version, buckets)
     return store.features(spark)

@@ -103,6 +103,16 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in condition or "Path does not exist" in str(err)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files at ``path``, no rows if it doesn't exist yet; any other read error still raises."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if not _is_missing_path(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def load_catalog(spark: SparkSession, folder: str,
                  names: list[str] | None = None) -> tuple[dict[str, DataFrame], list[str]]:
     """Read the named tables, skipping (and returning the names of) those whose files are missing.

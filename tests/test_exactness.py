@@ -24,8 +24,10 @@ def test_a_constant_class_has_no_density(spark):
 def test_csv_keeps_line_breaks_and_words_for_missing(spark):
     rows = [(1, "two\nlines"), (2, "None"), (3, "NA"), (4, None), (5, ' "quoted", and spaced ')]
     df = spark.createDataFrame(rows, "id long, text string")
-    back = export_and_read_back(df, [("id", "bigint"), ("text", "string")], "csv_test")
-    assert sorted(map(tuple, back.collect())) == rows
+    types = [("id", "bigint"), ("text", "string")]
+    assert sorted(map(tuple, export_and_read_back(df, types, "csv_test", tokens=[""]).collect())) == rows
+    with_tokens = {r.id: r.text for r in export_and_read_back(df, types, "csv_test").collect()}
+    assert with_tokens == dict(rows) | {2: None, 3: None}
 
 
 def test_compaction_leaves_the_newest_batch_in_the_log(spark, tmp_path):

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from cohortlens.plans import features, reports
+from cohortlens.plans import features, quality, reports
 from cohortlens.operators import stats
 
 
@@ -49,3 +49,18 @@ def test_reports_have_no_python_and_no_global_window(spark, small_dir):
         text = plan_text(df)
         assert "EvalPython" not in text
         assert "Window" not in text
+
+
+def click_scans(df) -> int:
+    return len(re.findall(r"Location: [^\n]*student_vle\.parquet", plan_text(df)))
+
+
+def test_reference_check_scans_the_click_log_once(spark, small_dir):
+    assert click_scans(quality.orphan_reference_report(spark, small_dir)) == 1
+
+
+def test_sweep_scans_the_click_log_once_and_copies_no_click(spark, small_dir):
+    sweep = features.cutoff_fraction_sweep(spark, small_dir)
+    assert click_scans(sweep) == 1
+    # Each click meets one row of its course run, with a cutoff for each fraction beside each other.
+    assert re.search(r"_cutoff0.*_cutoff1.*_cutoff2", plan_text(sweep))
