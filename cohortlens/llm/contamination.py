@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.arrow_tasks import add_columns, documents, filtered
 from cohortlens.llm.words import PLAIN, split_words
+from cohortlens.session import materialize
 from cohortlens.sources.tables import table_path
 
 WINDOW = 13
@@ -110,7 +111,8 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     marked = None
     for block in _blocks(benchmark, block_words):
         shared = context.broadcast(Passages(block, window))
-        marked = add_columns(docs if marked is None else marked, scan(shared, marked is not None), schema)
+        # Each block's result is stored before the next one, so that a worker holds one automaton at a time.
+        marked = add_columns(docs if marked is None else materialize(marked, "passages"), scan(shared, marked is not None), schema)
     return add_columns(docs, scan(None, False), schema) if marked is None else marked
 
 
