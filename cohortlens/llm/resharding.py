@@ -13,12 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import sized_broadcast
 from cohortlens.session import materialize
 from cohortlens.sources.tables import table_path
 
 SHARDS = 8
-#: Blocks of each old shard.
+#: Blocks of each old shard; they are what moves, and the driver plans with their sizes.
 BLOCKS = 512
+#: Bytes of text that one task puts in order, about; a larger block is numbered in several parts.
+PART_BYTES = 256 << 20
 
 
 def cheapest_flow(supply: list[int], demand: list[int], cost: Callable[[int, int], int]) -> dict[tuple[int, int], int]:
@@ -79,7 +82,8 @@ def assign_blocks(blocks: dict[tuple[int, int], int], shards: int) -> dict[tuple
     return target
 
 
-def reshard(docs: DataFrame, old_shard: str, shards: int = SHARDS, blocks: int = BLOCKS) -> DataFrame:
+def reshard(docs: DataFrame, old_shard: str, shards: int = SHARDS, blocks: int = BLOCKS,
+            part_bytes: int = PART_BYTES) -> DataFrame:
     """``docs`` with ``size`` (bytes of the text and one more), the new ``shard`` and the row's ``slot`` there.
 
     The int column ``old_shard`` says where a row stands now (null: 0); it has few
@@ -99,8 +103,15 @@ def reshard(docs: DataFrame, old_shard: str, shards: int = SHARDS, blocks: int =
         next_slot[new] += r.n
         changed |= {r._old, new} if new != r._old else set()
     plan = docs.sparkSession.createDataFrame(rows, "_old int, _block int, _shard int, _first long")
-    order = Window.partitionBy("_old", "_block").orderBy("doc_id", F.xxhash64("text"))
-    placed = sized.join(F.broadcast(plan), ["_old", "_block"]).withColumn("_slot", F.col("_first") + F.row_number().over(order) - 1) \
+    parts = -(-max((r.size for r in counted), default=1) // part_bytes)
+    sized = sized.join(F.broadcast(plan), ["_old", "_block"]).withColumn("_part", F.pmod(F.xxhash64("text", "doc_id"), F.lit(parts)))
+    if parts > 1:
+        earlier = Window.partitionBy("_old", "_block").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        before = sized.groupBy("_old", "_block", "_part").agg(F.count("*").alias("n")).select(
+            "_old", "_block", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+        sized = sized.join(sized_broadcast(before), ["_old", "_block", "_part"]).withColumn("_first", F.col("_first") + F.col("_before"))
+    order = Window.partitionBy("_old", "_block", "_part").orderBy("doc_id", F.xxhash64("text"))
+    placed = sized.withColumn("_slot", F.col("_first") + F.row_number().over(order) - 1) \
         .select(*[c for c in docs.columns if c.lower() not in ("size", "shard", "slot")],
                 F.col("_size").alias("size"), F.col("_shard").alias("shard"), F.col("_slot").alias("slot"))
     moved = materialize(placed.where(F.col("shard").isin(sorted(changed))), "shards")
