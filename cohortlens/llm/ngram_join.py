@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.arrow_tasks import documents, text_slices
 from cohortlens.llm.components import components
+from cohortlens.llm.spread import spread_join
 from cohortlens.llm.words import SPACED, mixed, split_words, windows
 from cohortlens.operators.joins import sized_broadcast
 from cohortlens.session import materialize
@@ -174,7 +175,7 @@ def _against_hubs(members: DataFrame, order: np.ndarray, percent: int) -> DataFr
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
     hubs = members.groupBy("team").agg(F.max(F.struct("common", F.col("id").alias("hub"), F.col("size").alias("hub_size"), F.col("grams").alias("hub_grams"))).alias("h")) \
         .select("team", "h.hub", "h.hub_size", "h.hub_grams")
-    return materialize(members.join(hubs, "team").where("id != hub").select("team", "id", "size", "common", "grams", "hub", "hub_size", "hub_grams").mapInArrow(
+    return materialize(spread_join(members, hubs, "team").where("id != hub").select("team", "id", "size", "common", "grams", "hub", "hub_size", "hub_grams").mapInArrow(
         run, "id long, size long, common double, grams binary, hub long, linked boolean, teams array<long>"), "similar_hubs")
 
 
@@ -184,11 +185,12 @@ def similar_links(members: DataFrame, order: np.ndarray, percent: int) -> DataFr
     while True:
         sizes = members.groupBy("team").count()
         large = materialize(sizes.where(F.col("count") > GROUP).select("team"), "similar_teams")
-        small = materialize(_links_within(members.join(large, "team", "left_anti"), percent), "similar_links")
+        few = sized_broadcast(large)
+        small = materialize(_links_within(members.join(few, "team", "left_anti"), percent), "similar_links")
         found = small if found is None else found.union(small)
         if large.isEmpty():
             return found
-        compared = _against_hubs(members.join(large, "team", "left_semi"), order, percent)
+        compared = _against_hubs(members.join(few, "team", "left_semi"), order, percent)
         found = found.union(compared.where("linked").select("id", "hub"))
         nearer = compared.select(F.explode("teams").alias("team"), "id", "size", "common", "grams", "linked")
         # A team whose members are all linked to the hub is connected already.
@@ -238,7 +240,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     members = materialize(hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
                           .select("team", "id", "text").mapInArrow(grams_of, _MEMBER).dropDuplicates(["id"]), "similar_members")
     roots = components(similar_links(members, order, percent))
-    return sets.join(roots, F.col("id") == F.col("node"), "left").select(
+    return spread_join(sets.select("doc_id", "text_hash", "n", "id"), roots.toDF("id", "root"), "id").select(
         "doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("root", "id")).alias("component"))
 
 
@@ -246,7 +248,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the smallest id that links of 90 % equal 3-word n-grams reach."""
     grouped = materialize(similar_groups(spark.read.parquet(table_path(folder, "documents")), 3, 90), "near_copies")
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))
-    return grouped.join(first, "component", "left").select(
+    return spread_join(grouped, first, "component").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
 
 

@@ -13,6 +13,7 @@ import pytest
 
 from cohortlens.llm import (chat, contamination, curve_packing, ngram_join, page_text, quality_cutoffs, resharding, simple8b,
                             token_files, tokens, toxicity, url_templates)
+from cohortlens.llm.spread import spread_join
 from cohortlens.llm.tokens import default_vocabulary
 from cohortlens.session import new_output_dir
 
@@ -192,6 +193,28 @@ def test_resharding_moves_the_least(docs_of, odd_rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 28, 40])
+def test_resharding_numbers_large_blocks_in_parts(spark, part_bytes):
+    docs = spark.createDataFrame([(i, "t" * (i % 9), i % 2, "own", -1, "x") for i in range(300)],
+                                 "doc_id long, text string, old int, Size string, shard int, other string")
+    resharded = resharding.reshard(docs, "old", shards=3, blocks=4, part_bytes=part_bytes)
+    rows = resharded.collect()
+    assert resharded.columns == ["doc_id", "text", "old", "other", "size", "shard", "slot"]
+    assert sorted(r.doc_id for r in rows) == list(range(300)) and all(r.size == r.doc_id % 9 + 1 for r in rows)
+    for shard in range(3):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots)))
+
+
+@pytest.mark.parametrize("pieces", [1, 7, 10_000])
+def test_spread_join_equals_a_left_join(spark, pieces):
+    rows = spark.createDataFrame([(i, None if i % 5 == 0 else 1 if i % 3 else i) for i in range(200)], "id long, k long")
+    lookup = spark.createDataFrame([(k, f"v{k}") for k in range(0, 150)] + [(None, "never")], "k long, v string")
+    got = spread_join(rows, lookup, "k", pieces)
+    assert got.columns == ["k", "id", "v"]
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, rows.join(lookup, "k", "left").collect()))
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "no scheme", "HTTP://A.Example.NET/en/1?x", "http://a.net", "http://a.net/", "x://example.com/de/a#b", "http://org/fr/"]
     urls += [f"http://h.com/bad/{i}" for i in range(100)] + ["http://h.com/bad/new/x1", "http://h.com/good/1"]
