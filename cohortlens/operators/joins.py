@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +19,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-              null_safe: bool = False) -> DataFrame:
-    """Left equi-join on same-named ``keys``; every left row survives, repeated keys multiply.
-
-    With ``null_safe`` a NULL key part matches a NULL key part (``<=>``), otherwise
-    a NULL key part matches nothing.
-    """
-    if not null_safe:
-        return left.join(right, list(keys), "left")
-    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in keys],
-                     *[F.col(c) for c in right.columns if c not in keys])
-    cond = None
-    for c in keys:
-        term = left[c].eqNullSafe(r[f"__r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "left").drop(*[f"__r_{c}" for c in keys])

@@ -106,11 +106,6 @@ def pearson_sql(x: str, y: str) -> str:
     return f"CASE WHEN {r} IS NULL THEN NULL ELSE greatest(-1.0D, least(1.0D, {r})) END"
 
 
-def pearson(x: str, y: str) -> Column:
-    """Aggregate Column form of :func:`pearson_sql`."""
-    return F.expr(pearson_sql(x, y))
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(col_a, col_b, r) for every ordered pair, diagonal included, from one scan.
 

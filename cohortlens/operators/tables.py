@@ -16,11 +16,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def select_numeric(df: DataFrame) -> DataFrame:
-    """Only the numeric columns of ``df``."""
-    return df.select(*numeric_columns(df))
-
-
 def crosstab(df: DataFrame, row: str, col: str, levels: Sequence | None = None,
              normalize: bool = False, places: int | None = None) -> DataFrame:
     """Counts (or shares within each row) of every observed ``row`` value by ``col`` value.
