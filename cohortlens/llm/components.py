@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.spread import spread_join
 from cohortlens.session import materialize
 
 
@@ -13,7 +14,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two long columns.  Each round first ties every node's larger neighbours to its
     smallest, then its smaller ones, until only stars remain; the number of rounds grows
-    with the logarithm of the longest path.
+    with the logarithm of the longest path.  A node with many neighbours is spread over tasks.
     """
     a, b = edges.columns
     edges = materialize(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
@@ -22,8 +23,8 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = spread_join(both, least, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u != v")
+        small = spread_join(large, least, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u != v")
         edges = materialize(small.union(least).distinct(), "edges")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

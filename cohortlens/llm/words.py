@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit codes, without a Python object for each word.
 
 A word's code is a polynomial over its bytes modulo 2**64 with random byte values, so
-one running sum over a column gives the codes of all its words.  Equal words have
+running sums over a column give the codes of all its words.  Equal words have
 equal codes; two different words agree with a chance of about 2**-62.
 """
 
@@ -18,6 +18,8 @@ _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Bytes of a text that are summed at a time, which bounds the memory for a very long one.
+PART_BYTES = 1 << 22
 
 
 class Words(NamedTuple):
@@ -29,12 +31,11 @@ class Words(NamedTuple):
     bounds: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
-    sums: np.ndarray
+    values: np.ndarray
 
     def beginnings(self, size: int) -> np.ndarray:
         """Codes of the words' first ``size`` bytes; a shorter word's own code."""
-        stops = np.minimum(self.starts + size, self.ends)
-        return mixed((self.sums[stops] - self.sums[self.starts]) * _power(1, len(self.data) + 1)[self.starts])
+        return span_codes(self.data, self.starts, np.minimum(self.starts + size, self.ends), self.values)
 
     def texts(self, places: np.ndarray) -> pa.Array:
         """The words at ``places`` as strings, with A-Z as a-z."""
@@ -76,6 +77,22 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(29))
 
 
+def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A code for each ``data[start:end]`` from its bytes' ``values``; the spans ascend and don't overlap."""
+    codes = np.zeros(len(starts), np.uint64)
+    for a in range(0, len(data), PART_BYTES):
+        part = data[a:a + PART_BYTES]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(values[part] * _power(0, len(part)), out=sums[1:])
+        i, k = np.searchsorted(ends, a, "right"), np.searchsorted(starts, a + len(part))
+        if i < k:
+            first, last = np.maximum(starts[i:k] - a, 0), np.minimum(ends[i:k] - a, len(part))
+            own = (sums[last] - sums[first]) * _power(1, len(part) + 1)[first]
+            own[:1] *= np.uint64(pow(_FACTOR, max(0, a - int(starts[i])), 1 << 64))  # it may have begun in an earlier part
+            codes[i:k] += own
+    return mixed(codes)
+
+
 def latin_letters(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 text belong to A-Z, a-z or U+00C0 to U+00FF."""
     inside = (_LOWER[data] >= 97) & (_LOWER[data] <= 122)
@@ -94,25 +111,19 @@ def split_words(texts: pa.Array, values: np.ndarray = SPACED, letters: Callable[
     offsets = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     data = np.frombuffer(chars or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    of_bytes = values[data]
-    inside = of_bytes != 0 if letters is None else letters(data)
+    inside = (values != 0)[data] if letters is None else letters(data)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     first[cuts], last[cuts - 1] = inside[cuts], inside[cuts - 1]
     starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(of_bytes * _power(0, len(data)), out=sums[1:])
-    codes = (sums[stops] - sums[starts]) * _power(1, len(data) + 1)[starts]
-    return Words(mixed(codes), starts, stops, np.searchsorted(starts, offsets), data, offsets, sums)
+    return Words(span_codes(data, starts, stops, values), starts, stops, np.searchsorted(starts, offsets), data, offsets, values)
 
 
 def exact_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A code for each ``data[start:end]``, in which every byte counts as it is."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_EXACT[data] * _power(0, len(data)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _power(1, len(data) + 1)[starts])
+    return span_codes(data, starts, ends, _EXACT)
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:

@@ -9,10 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm import (chat, contamination, curve_packing, ngram_join, page_text, quality_cutoffs, resharding, simple8b,
-                            token_files, tokens, toxicity, url_templates)
+                            token_files, tokens, toxicity, url_templates, words)
+from cohortlens.llm.components import components
 from cohortlens.llm.spread import spread_join
 from cohortlens.llm.tokens import default_vocabulary
 from cohortlens.session import new_output_dir
@@ -317,9 +319,25 @@ def test_page_columns_with_clashing_names(spark):
     assert found.columns == ["page_id", "url", "places", "row", "text"] and page_text.main_text(pages.limit(0)).count() == 0
 
 
-def test_known_pieces_give_the_ids_of_whole_texts(monkeypatch):
-    import pyarrow as pa
+@pytest.mark.parametrize("part_bytes", [7, 64, 1 << 22])
+def test_word_codes_do_not_depend_on_the_parts_of_a_text(monkeypatch, part_bytes):
+    monkeypatch.setattr(words, "PART_BYTES", part_bytes)
+    pick = random.Random(4)
+    texts = [None, "", *("".join(pick.choices("abC \n.é", k=pick.randrange(40))) for _ in range(300)), "long" * 50]
+    found = words.split_words(pa.array(texts, pa.string()))
+    plain = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) for t in texts]
+    assert np.diff(found.bounds).tolist() == [len(p) for p in plain]
+    for codes, names in ((found.codes, [w for p in plain for w in p]), (found.beginnings(3), [w.encode()[:3] for p in plain for w in p])):
+        assert len(set(codes.tolist())) == len(set(names)) == len(set(zip(codes.tolist(), names)))
+
+
+def test_components_of_stars_and_chains(spark):
+    edges = [(0, i) for i in range(1, 300)] + [(i, i + 1) for i in range(1000, 1040)] + [(5, 5), (2000, 1999)]
+    found = {r.node: r.root for r in components(spark.createDataFrame(edges, "x long, y long")).collect()}
+    assert found == {i: 0 for i in range(1, 300)} | {i: 1000 for i in range(1001, 1041)} | {2000: 1999}
 
+
+def test_known_pieces_give_the_ids_of_whole_texts(monkeypatch):
     pick = random.Random(8)
     pieces = ["a", "Bc", "é", " ", " ", "\n", ".", "'s", "12", "\u00a0", "\u3000", "“", "à", "\t", "\r\n", "🙂", "<|endoftext|>", "\x1c", "word"]
     texts = [None, "", " ", "\n", *("".join(pick.choices(pieces, k=pick.randrange(40))) for _ in range(2000))]
