@@ -130,7 +130,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = LENGTH, e
     full, tail = total // length, cuts(total, length)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "ids")):
             out = []
             for doc, at, n, ids in zip(batch["doc_id"].to_pylist(), batch["at"].to_pylist(), batch["n"].to_pylist(), batch["ids"]):
                 data, place = ids.as_buffer().to_pybytes(), at

@@ -17,9 +17,9 @@ import pyarrow as pa
 from cohortlens.llm.words import exact_codes
 
 #: Pieces kept in a process, about 30 bytes each; with more, it starts afresh.
-KNOWN_PIECES = 2_000_000
-#: Text whose pieces are looked up at once.
-_CHUNK = 1 << 20
+KNOWN_PIECES = 1_000_000
+#: Text whose pieces are looked up at once, and pieces that are encoded at once: the tokenizer's result takes far more memory than the ids.
+_CHUNK, _BUNDLE = 1 << 20, 4096
 _SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21)])
 
 
@@ -61,9 +61,10 @@ class TextEncoder:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, codes: np.ndarray, pieces: list[bytes], plain: np.ndarray) -> None:
-        """Keep the ids of new ``pieces``.  The ``plain`` ones are encoded together, with an empty line before each."""
+        """Keep the ids of new ``pieces``.  The ``plain`` ones are encoded in bundles, with an empty line before each."""
         plain = np.flatnonzero(plain)
-        found = np.array(self._ids_of(["".join("\n\n" + pieces[i].decode() for i in plain)])[0], "<u4")
+        bundles = ["".join("\n\n" + pieces[i].decode() for i in plain[a:a + _BUNDLE]) for a in range(0, len(plain), _BUNDLE)]
+        found = np.concatenate([np.zeros(0, "<u4"), *(np.array(self._ids_of([b])[0], "<u4") for b in bundles)])
         cuts = np.flatnonzero(found == self.mark) if self.mark is not None else plain[:0]
         if len(cuts) != len(plain):
             plain, cuts, found = plain[:0], cuts[:0], found[:0]
