@@ -9,6 +9,9 @@ location on its own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +63,30 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Persist ``df`` as a table in the shared folder and return it read back."""
-    return write_parquet(df, new_output_dir(df.sparkSession, name))
+    path = new_output_dir(df.sparkSession, name)
+    if (made := _passing.get()) is not None:
+        made.append(path)
+    return write_parquet(df, path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes inside the block when it ends.
+
+    A result that is needed later is stored inside the block with ``write_parquet``,
+    which keeps it.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
