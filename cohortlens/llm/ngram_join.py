@@ -27,7 +27,7 @@ from cohortlens.llm.components import components
 from cohortlens.llm.spread import spread_join
 from cohortlens.llm.words import SPACED, mixed, split_words, windows
 from cohortlens.operators.joins import sized_broadcast
-from cohortlens.session import materialize
+from cohortlens.session import materialize, new_output_dir, passing_tables, write_parquet
 from cohortlens.sources.tables import table_path
 
 #: Counters for the n-grams' frequencies, each shared by those of one hash; they only set the order of n-grams.
@@ -244,9 +244,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         "doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("root", "id")).alias("component"))
 
 
+def _stored_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``similar_groups``, stored; the tables made on the way, larger than the texts, are removed."""
+    with passing_tables(docs.sparkSession):
+        return write_parquet(similar_groups(docs, size, percent), new_output_dir(docs.sparkSession, "near_copies"))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the smallest id that links of 90 % equal 3-word n-grams reach."""
-    grouped = materialize(similar_groups(spark.read.parquet(table_path(folder, "documents")), 3, 90), "near_copies")
+    grouped = _stored_groups(spark.read.parquet(table_path(folder, "documents")), 3, 90)
     first = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first"))
     return spread_join(grouped, first, "component").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
@@ -257,7 +263,7 @@ def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     Documents without words all stay.  Rows of equal id and text are one document.
     """
-    grouped = materialize(similar_groups(docs, size, percent), "near_copies")
+    grouped = _stored_groups(docs, size, percent)
     key = F.struct("doc_id", "text_hash").alias("key")
     kept = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(key).alias("key")).select("key.*") \
         .union(grouped.where("component IS NULL").select("doc_id", "text_hash").distinct()).toDF("_d", "_h")
