@@ -72,7 +72,7 @@ def _encoded(docs: DataFrame, vocabulary: str | None, end: int) -> DataFrame:
         slot, axes = random.integers(0, _HASHED, 1 << 16), random.standard_normal((_HASHED, DIMENSIONS))
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most=1 << 18):
                 ids, sizes = encode(part["text"], end)
                 at = np.repeat(np.arange(len(sizes)) * _HASHED, sizes) + slot[ids & 0xFFFF]
                 hashed = np.sqrt(np.bincount(at, minlength=len(sizes) * _HASHED).reshape(len(sizes), _HASHED))
