@@ -118,6 +118,24 @@ def fitted(spark, small_dir):
     return jobs.fit_risk_model(spark, small_dir, settings=jobs.ForestSettings(num_trees=20))
 
 
+def test_few_rows_stay_together_while_all_trees_grow(spark, monkeypatch):
+    seen = []
+
+    class Recorded(jobs.RandomForestClassifier):
+        def fit(self, dataset, params=None):
+            seen.append((dataset.rdd.getNumPartitions(), self.getNumTrees(), self.getSeed()))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(jobs, "RandomForestClassifier", Recorded)
+    rows = spark.range(400).select(
+        F.col("id").cast("string").alias(jobs.ROW_ID), (F.col("id") % 3 > 0).cast("int").alias(jobs.LABEL),
+        *[(F.col("id") % (i + 2)).alias(c) for i, c in enumerate(jobs.NUMERIC_PREDICTORS)])
+    model = jobs.fit_forest(rows, jobs.encoding.DesignSpec(list(jobs.NUMERIC_PREDICTORS)), jobs.ForestSettings(num_trees=30, max_depth=4))
+    assert {parts for parts, _, _ in seen} == {1}
+    assert model.getNumTrees == sum(trees for _, trees, _ in seen) == 30
+    assert len({seed for _, _, seed in seen}) == len(seen) > 1
+
+
 def test_forest_outputs_are_consistent(spark, fitted):
     preds = fitted.test_predictions.collect()
     assert preds and all(0.0 <= r.probability_pass <= 1.0 for r in preds)
