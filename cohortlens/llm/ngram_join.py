@@ -211,21 +211,33 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     order = frequencies(docs, size)
     shared = spark.sparkContext.broadcast(order)
 
+    def code(grams: np.ndarray) -> int:
+        return int(mixed(grams ^ np.uint64(len(grams))).sum().view(np.int64))
+
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch):
+                found = [(len(grams), code(grams)) for grams in ngram_sets(rows["text"], size)]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_hash"], *(pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))],
+                                                 names=["doc_id", "text_hash", "n", "id"])
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch):
-                ids, sizes, entries = [], [], []
-                for grams in ngram_sets(rows["text"], size):
-                    sizes.append(len(grams))
-                    ids.append(int(mixed(grams ^ np.uint64(len(grams))).sum().view(np.int64)))
-                    entries.append(index_entries(grams, shared.value[_slots(grams)], percent).view(np.int64) if len(grams) else [])
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["text_hash"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                                                  pa.array(entries, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n", "id", "entries"])
+                entries = [index_entries(grams, shared.value[_slots(grams)], percent).view(np.int64) for grams in ngram_sets(rows["text"], size)]
+                ids = np.repeat(rows["id"].to_numpy(), [len(e) for e in entries])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries)), pa.array(ids)], names=["entry", "id"])
 
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    sets = materialize(hashed.mapInArrow(index, "doc_id long, text_hash long, n long, id long, entries array<long>"), "ngram_sets")
-    distinct = materialize(sets.where("n > 0").dropDuplicates(["id"]), "ngram_distinct")
-    teams = components(_meetings(distinct.select(F.explode("entries").alias("entry"), "id")))
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        keys = sized_broadcast(chosen.withColumnsRenamed({"doc_id": "d", "text_hash": "h"}))
+        return hashed.join(keys, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
+
+    # A set's index entries take more room than its text, so they are made again where needed and only the sets' codes are stored.
+    sets = materialize(hashed.mapInArrow(sized, "doc_id long, text_hash long, n long, id long"), "ngram_sets")
+    distinct = materialize(sets.where("n > 0").dropDuplicates(["id"]).select("doc_id", "text_hash", "id"), "ngram_distinct")
+    teams = components(_meetings(with_text(distinct).select("id", "text").mapInArrow(index, "entry long, id long")))
     teams = teams.union(teams.select("root", "root").distinct()).toDF("id", "team")
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,9 +248,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                                   pa.array([float(np.log1p(shared.value[_slots(g)]).mean()) for g in grams]),
                                                   pa.array([g.tobytes() for g in grams], pa.binary())], names=["team", "id", "size", "common", "grams"])
 
-    chosen = sized_broadcast(materialize(distinct.join(teams, "id").select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "id", "team"), "ngram_teams"))
-    members = materialize(hashed.join(chosen, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
-                          .select("team", "id", "text").mapInArrow(grams_of, _MEMBER).dropDuplicates(["id"]), "similar_members")
+    chosen = materialize(distinct.join(teams, "id"), "ngram_teams")
+    members = materialize(with_text(chosen).select("team", "id", "text").mapInArrow(grams_of, _MEMBER).dropDuplicates(["id"]), "similar_members")
     roots = components(similar_links(members, order, percent))
     return spread_join(sets.select("doc_id", "text_hash", "n", "id"), roots.toDF("id", "root"), "id").select(
         "doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("root", "id")).alias("component"))

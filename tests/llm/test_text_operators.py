@@ -17,7 +17,7 @@ from cohortlens.llm import (chat, contamination, curve_packing, ngram_join, page
 from cohortlens.llm.components import components
 from cohortlens.llm.spread import spread_join
 from cohortlens.llm.tokens import default_vocabulary
-from cohortlens.session import new_output_dir
+from cohortlens.session import materialize, new_output_dir
 
 
 def _ids(text):
@@ -347,3 +347,16 @@ def test_known_pieces_give_the_ids_of_whole_texts(monkeypatch):
         for own in (texts, texts[::-1]):
             ids, sizes = encoder.encode(pa.array(own, pa.string()), 2)
             assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [[*x.ids, 2] for x in encoder.tokenizer.encode_batch_fast([t or "" for t in own], add_special_tokens=False)]
+
+
+def test_near_copies_store_no_index_entries(docs_of, monkeypatch):
+    stored = {}
+
+    def recorded(df, name):
+        stored[name] = [kind for _, kind in df.dtypes]
+        return materialize(df, name)
+
+    monkeypatch.setattr(ngram_join, "materialize", recorded)
+    texts = [" ".join(f"w{i}" for i in range(40)), " ".join(f"w{i}" for i in range(41)), "another text"]
+    assert sorted(r.doc_id for r in ngram_join.one_of_each(docs_of(enumerate(texts))).collect()) == [0, 2]
+    assert set(stored["ngram_sets"] + stored["ngram_distinct"]) == {"bigint"}
