@@ -14,7 +14,9 @@ published into the Parquet tables that every job reads, and reports what was rej
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ MISSING_TOKENS = [
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
+# Text that a column of decimals reads as a number.
+_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+|Infinity)([eE][+-]?[0-9]+)?\s*$"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -73,8 +78,9 @@ def null_tokens(col: str, tokens: list[str] = MISSING_TOKENS):
 def as_number(text: Column, kind: str) -> Column:
     """``text`` as a number of type ``kind``, NULL if it isn't one; a whole number may be written as a decimal ("3.0")."""
     if kind == "double":
-        return F.when(text.rlike(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+|Infinity)([eE][+-]?[0-9]+)?\s*$"), text.try_cast("double"))
-    exact = text.try_cast("decimal(38,10)")
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Other text is sorted out first: for each value that isn't a decimal, the cast would raise an error inside and catch it.
+    exact = F.when(text.rlike(r"^[\x00-\x20]*[+-]?[\p{Nd}.]+([eE][+-]?\p{Nd}+)?[\x00-\x20]*$"), text.try_cast("decimal(38,10)"))
     return F.coalesce(text.try_cast(kind), F.when(exact % 1 == 0, exact.try_cast(kind)))
 
 
@@ -115,10 +121,8 @@ def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
     if missing:
         raise ValueError(f"CSV header lacks declared columns: {missing}")
     declared = {col for col, _ in types}
-    out = []
-    for col, kind in types:
-        cleaned = null_tokens(col, tokens)
-        out.append((cleaned if kind == "string" else as_number(cleaned, kind)).alias(col))
+    numbers = [t for t in tokens if re.match(_NUMBER, t)]  # other tokens become NULL as they aren't numbers
+    out = [(null_tokens(col, tokens) if kind == "string" else as_number(null_tokens(col, numbers), kind)).alias(col) for col, kind in types]
     extra = [col for col in raw.columns if col not in declared]
     found = value_types(raw.select(*[null_tokens(col, tokens).alias(col) for col in extra]), extra)
     return raw.select(*out, *[null_tokens(col, tokens).cast(found[col]).alias(col) for col in extra])
@@ -127,9 +131,9 @@ def read_csv(spark: SparkSession, path: str, types: list[tuple[str, str]],
 def rejected_fields(spark: SparkSession, path: str, types: list[tuple[str, str]], line_breaks: bool = True) -> DataFrame:
     """``column_name`` and ``raw_text`` of each field in a numeric column that is neither missing nor a number of its type."""
     raw = _fields(spark, path, line_breaks)
-    found = [F.when(null_tokens(col).isNotNull() & as_number(F.col(col), kind).isNull(),
-                    F.struct(F.lit(col).alias("column_name"), F.col(col).alias("raw_text"))) for col, kind in types if kind != "string"]
-    return raw.select(F.explode(F.array_compact(F.array(*found))).alias("f")).select("f.*")
+    rejected = {col: as_number(F.col(col), kind).isNull() & null_tokens(col).isNotNull() for col, kind in types if kind != "string"}
+    found = [F.when(is_rejected, F.struct(F.lit(col).alias("column_name"), F.col(col).alias("raw_text"))) for col, is_rejected in rejected.items()]
+    return raw.where(reduce(or_, rejected.values())).select(F.explode(F.array_compact(F.array(*found))).alias("f")).select("f.*")
 
 
 def import_course_tables(spark: SparkSession, csv_folder: str, folder: str) -> DataFrame:
