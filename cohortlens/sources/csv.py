@@ -142,17 +142,19 @@ def import_course_tables(spark: SparkSession, csv_folder: str, folder: str) -> D
     The report has a row per file and column: ``row_count``, ``missing`` (empty fields and missing-value
     tokens) and ``rejected``.  The rejected fields themselves are in ``folder``'s table ``rejected_values``.
     """
-    counts, rejected = [], []
+    counts, rejected = [], [spark.createDataFrame([], "file_name string, column_name string, raw_text string")]
     for name, file in COURSE_FILES.items():
         path, line_breaks = f"{csv_folder.rstrip('/')}/{file}", name not in TABLES_WITHOUT_TEXT
         table = write_parquet(read_csv(spark, path, TABLE_TYPES[name], line_breaks=line_breaks), table_path(folder, name))
-        rejected.append(rejected_fields(spark, path, TABLE_TYPES[name], line_breaks).select(F.lit(file).alias("file_name"), "*"))
-        per_column = F.explode(F.array(*[F.struct(F.lit(col).alias("column_name"), F.col(f"_{i}").alias("nulls"))
-                                         for i, col in enumerate(table.columns)])).alias("c")
-        counts.append(table.agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(col).isNull()).alias(f"_{i}") for i, col in enumerate(table.columns)])
-                      .select(F.lit(file).alias("file_name"), "row_count", per_column).select("file_name", "c.*", "row_count"))
+        row_count, *nulls = table.agg(F.count(F.lit(1)), *[F.count_if(F.col(col).isNull()) for col in table.columns]).first()
+        counts += [(file, col, row_count, n) for col, n in zip(table.columns, nulls)]
+        # A rejected field has become NULL, so the files are read again only for columns with NULLs.
+        doubtful = [(col, kind) for (col, kind), n in zip(TABLE_TYPES[name], nulls) if n and kind != "string"]
+        if doubtful:
+            rejected.append(rejected_fields(spark, path, doubtful, line_breaks).select(F.lit(file).alias("file_name"), "*"))
     stored = write_parquet(reduce(DataFrame.union, rejected), table_path(folder, "rejected_values"))
     found = stored.groupBy("file_name", "column_name").agg(F.count(F.lit(1)).alias("rejected"))
     bad = F.coalesce("rejected", F.lit(0)).cast("bigint")
-    return reduce(DataFrame.union, counts).join(found, ["file_name", "column_name"], "left").select(
+    columns = spark.createDataFrame(counts, "file_name string, column_name string, row_count bigint, nulls bigint")
+    return columns.join(found, ["file_name", "column_name"], "left").select(
         "file_name", "column_name", "row_count", (F.col("nulls") - bad).alias("missing"), bad.alias("rejected"))

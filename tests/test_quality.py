@@ -6,10 +6,12 @@ import os
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from cohortlens.plans import quality as jobs
 from cohortlens.plans import quality_sql as sql
 from cohortlens.session import new_output_dir
+from cohortlens.sources import csv
 from cohortlens.sources.csv import COURSE_FILES, import_course_tables, read_csv, write_csv
 from cohortlens.sources.tables import TABLE_TYPES, catalog_report, read_table, table_path
 from comparing import assert_same_rows, duck_for
@@ -79,6 +81,30 @@ def test_one_large_click_file_is_imported_by_several_tasks(spark, small_dir):
     assert clicks.count() == given.count() and clicks.exceptAll(given.select(clicks.columns)).isEmpty()
 
 
+def test_only_columns_with_nulls_are_searched_for_rejected_fields(spark, small_dir, monkeypatch):
+    csv_folder, folder, searched = new_output_dir(spark, "course_csv"), new_output_dir(spark, "course_tables"), {}
+    for name, file in COURSE_FILES.items():
+        table = read_table(spark, small_dir, name)
+        if name == "student_vle":  # days made up for the test: damaged, missing, and a whole number written as a decimal
+            table = table.withColumn("date", F.when(F.col("date") == 1, "1x").when(F.col("date") == 2, "NA").when(F.col("date") == 3, "3.0")
+                                     .otherwise(F.col("date").cast("string")))
+        write_csv(table, f"{csv_folder}/{file}")
+
+    def search(spark, path, types, line_breaks=True, find=csv.rejected_fields):
+        searched[os.path.basename(path)] = [col for col, _ in types]
+        return find(spark, path, types, line_breaks)
+
+    monkeypatch.setattr(csv, "rejected_fields", search)
+    report = {(r.file_name, r.column_name): r for r in import_course_tables(spark, csv_folder, folder).collect()}
+    assert searched["studentVLE.csv"] == ["date", "sum_click"] and searched["assessments.csv"] == ["date"]
+    clicks = read_table(spark, small_dir, "student_vle")
+    days = report["studentVLE.csv", "date"]
+    assert (days.row_count, days.rejected, days.missing) == (clicks.count(), clicks.where("date = 1").count(), clicks.where("date = 2").count())
+    assert days.rejected > 0 and days.missing > 0
+    rejected = spark.read.parquet(table_path(folder, "rejected_values"))
+    assert rejected.distinct().collect() == [Row(file_name="studentVLE.csv", column_name="date", raw_text="1x")]
+
+
 def test_loaded_tables_stay_available_as_views(spark, small_dir):
     catalog_report(spark, small_dir, ["courses", "assessments"])
     assert spark.sql("SELECT count(*) AS n FROM courses").first().n > 0
