@@ -110,8 +110,9 @@ def _linked(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarr
     common = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
     column, own = column[order], own[order]
-    step = max(1, 4_000_000 // len(sets))
-    for first in range(0, int(shared.sum()), step):
+    columns = int(shared.sum())
+    step = max(1, min(columns, 4_000_000 // len(sets)))  # most groups are small and share few n-grams
+    for first in range(0, columns, step):
         a, b = np.searchsorted(column, [first, first + step])
         part = np.zeros((len(sets), step), np.float32)
         part[own[a:b], column[a:b] - first] = 1

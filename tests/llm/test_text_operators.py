@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -337,6 +338,29 @@ def test_components_of_stars_and_chains(spark):
     assert found == {i: 0 for i in range(1, 300)} | {i: 1000 for i in range(1001, 1041)} | {2000: 1999}
 
 
+def test_components_are_the_same_when_rows_are_shuffled_by_node(spark, monkeypatch):
+    monkeypatch.setattr("cohortlens.llm.components.SENT_NODES", 0)
+    test_components_of_stars_and_chains(spark)
+
+
+def test_stars_need_no_further_round(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("cohortlens.llm.components.materialize", lambda df, name: stored.append(name) or materialize(df, name))
+    edges = spark.createDataFrame([(0, i) for i in range(1, 9)] + [(20, 21)], "x long, y long")
+    assert components(edges).count() == 9
+    assert stored == ["edges"]
+
+
+def test_small_groups_are_compared_in_little_memory():
+    sets = [np.arange(30, dtype=np.uint64), np.arange(31, dtype=np.uint64), np.arange(90, 120, dtype=np.uint64)]
+    tracemalloc.start()
+    try:
+        assert ngram_join._linked(np.array([30, 31, 30]), sets, 90).tolist() == [0, 0, 2]
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_known_pieces_give_the_ids_of_whole_texts(monkeypatch):
     pick = random.Random(8)
     pieces = ["a", "Bc", "é", " ", " ", "\n", ".", "'s", "12", "\u00a0", "\u3000", "“", "à", "\t", "\r\n", "🙂", "<|endoftext|>", "\x1c", "word"]
