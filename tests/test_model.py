@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohortlens.operators import balancing, metrics, sampling
@@ -136,6 +137,19 @@ def test_few_rows_stay_together_while_all_trees_grow(spark, monkeypatch):
     assert len({seed for _, _, seed in seen}) == len(seen) > 1
 
 
+def test_scores_are_those_of_the_forest_without_sending_it_with_every_task(spark, fitted, monkeypatch):
+    rows = fitted.features.withColumn("sum_click", F.when(F.col("sum_click") % 5 > 0, F.col("sum_click")))
+    vectors = jobs.encoding.vector_assembler(rows, fitted.spec)
+    wanted = fitted.model.transform(vectors).select(jobs.ROW_ID, vector_to_array("probability")[1]).collect()
+
+    def transform(*_):
+        raise AssertionError("the forest's own transform puts all its nodes into each task")
+
+    monkeypatch.setattr(type(fitted.model), "transform", transform)
+    got = jobs.score(fitted.model, fitted.spec, rows).select(jobs.ROW_ID, "probability_pass").collect()
+    assert len(got) > 0 and sorted(map(tuple, got)) == sorted(map(tuple, wanted))
+
+
 def test_forest_outputs_are_consistent(spark, fitted):
     preds = fitted.test_predictions.collect()
     assert preds and all(0.0 <= r.probability_pass <= 1.0 for r in preds)
